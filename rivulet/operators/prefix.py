@@ -6,9 +6,10 @@ aggregated on its own, the chunk totals (a table of one row per key and chunk)
 are turned into carry-in values with a small window, and every row finishes
 its running value inside its own chunk.  A hot key is spread over many chunks.
 
-Chunks are either given as a column that grows with the order (for example
-``line_no // 100000``) or cut by range partitioning, which samples the order
-columns so chunks hold similar numbers of rows.
+Chunks are either given as a column that never decreases along the order (for
+example ``line_no // 100000``) or cut at approximate quantiles of the leading
+order column, so chunks hold similar numbers of rows.  The chunk of a row must
+be a pure function of the row: every branch of the plan has to agree on it.
 """
 
 from __future__ import annotations
@@ -28,10 +29,34 @@ def _default_chunks(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
 
 
-def with_range_chunks(df: DataFrame, order_cols: Sequence[str], n_chunks: int | None = None) -> DataFrame:
-    """Add ``_chunk``: the index of the range partition that holds the row."""
+def quantile_bounds(df: DataFrame, col: str, n_chunks: int | None = None, relative_error: float = 0.001) -> list[float]:
+    """At most ``n_chunks - 1`` sorted, distinct approximate quantiles of ``col``."""
     n = n_chunks or _default_chunks(df)
-    return df.repartitionByRange(n, *order_cols).withColumn(CHUNK, F.spark_partition_id())
+    probs = [i / n for i in range(1, n)]
+    return sorted(set(df.stat.approxQuantile(col, probs, relative_error))) if probs else []
+
+
+def with_chunk_of(df: DataFrame, col: str, bounds: Sequence[float], name: str = CHUNK) -> DataFrame:
+    """Add ``name``: how many ``bounds`` are at or below ``col``, by binary lifting.
+
+    Each row does ``log2(len(bounds))`` lookups in a constant array, so the cost
+    does not grow with the number of chunks.
+    """
+    if not bounds:
+        return df.withColumn(name, F.lit(0))
+    size = 1
+    while size <= len(bounds):
+        size *= 2
+    padded = list(bounds) + [float("inf")] * (size - len(bounds))
+    arr = F.array(*[F.lit(b) for b in padded])
+    x = F.col(col).cast("double")
+    out = df.withColumn(name, F.lit(0))
+    step = size // 2
+    while step >= 1:
+        probe = F.col(name) + F.lit(step)
+        out = out.withColumn(name, F.when(F.element_at(arr, probe) <= x, probe).otherwise(F.col(name)))
+        step //= 2
+    return out
 
 
 def running(
@@ -51,10 +76,10 @@ def running(
     row itself when ``inclusive``.  With nothing to cover, sums are 0 and
     max/min are null.
     """
-    if chunk is not None:
-        chunked = df.withColumn(CHUNK, chunk)
+    if chunk is None:
+        chunked = with_chunk_of(df, order_cols[0], quantile_bounds(df, order_cols[0], n_chunks))
     else:
-        chunked = with_range_chunks(df, [*partition_cols, *order_cols], n_chunks)
+        chunked = df.withColumn(CHUNK, chunk)
 
     keys = [*partition_cols, CHUNK]
     totals = chunked.groupBy(*keys).agg(
