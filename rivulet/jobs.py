@@ -216,3 +216,109 @@ def kv_upsert_state(spark: SparkSession, root: str) -> DataFrame:
 
 def kv_load(spark: SparkSession, root: str) -> DataFrame:
     return kv_plans.kv_load_pairs(_read(spark, root, "item_events"))
+
+
+# ---------------------------------------------------------------- generators and writers
+
+
+def generate_items(spark: SparkSession, root: str) -> DataFrame:
+    """1000 seeded items whose names come from the stored item names."""
+    from rivulet.sources.generators import generate_items as generate
+
+    return generate(spark, _read(spark, root, "item_events"), n=1000, seed=0)
+
+
+def publish_titles(spark: SparkSession, root: str) -> DataFrame:
+    """1000 records to publish, titles drawn from the stored title topic."""
+    from rivulet.sources.generators import publish_titles as publish
+
+    return publish(spark, _read(spark, root, "title_messages"), n=1000, seed=0)
+
+
+def kv_custom_writer(spark: SparkSession, root: str) -> DataFrame:
+    """Contents the lifecycle writer leaves in the store: the resolved last write per key."""
+    return kv_plans.kv_upsert_state(_read(spark, root, "kv_writes"))
+
+
+# ---------------------------------------------------------------- streaming jobs over replayed tables
+
+
+def _replay(spark: SparkSession, root: str, name: str) -> str:
+    from rivulet.sources.tables import table_path
+
+    use_utc(spark)
+    return table_path(root, name)
+
+
+def top_spenders_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The ranking job run as a stream over the stored order topic, to its end."""
+    from rivulet.session import run_folder
+    from rivulet.streaming import orders as stream_orders
+
+    out = run_folder(spark, "top_spenders_stream")
+    stream_orders.run_top_spenders_stream(spark, out, replay_path=_replay(spark, root, "order_messages"))
+    return stream_orders.ranked_output(spark, out)
+
+
+def user_window_spend_stream(spark: SparkSession, root: str) -> DataFrame:
+    from rivulet.session import run_folder
+    from rivulet.streaming import orders as stream_orders
+
+    out = run_folder(spark, "user_window_spend_stream")
+    stream_orders.run_top_spenders_stream(spark, out, replay_path=_replay(spark, root, "order_messages"))
+    return stream_orders.spend_output(spark, out)
+
+
+def top_spenders_update_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Every re-ranking the live leaderboard emitted, with the batch that emitted it."""
+    from rivulet.session import run_folder
+    from rivulet.streaming import orders as stream_orders
+
+    out = run_folder(spark, "top_spenders_update_mode")
+    stream_orders.run_live_leaderboard(spark, out, replay_path=_replay(spark, root, "order_messages"))
+    return spark.read.parquet(f"{out}/updates")
+
+
+def ingest_order_topic(spark: SparkSession, root: str) -> DataFrame:
+    from rivulet.session import run_folder
+    from rivulet.streaming import orders as stream_orders
+
+    out = run_folder(spark, "ingest_order_topic")
+    stream_orders.run_ingest_topic(spark, out, replay_path=_replay(spark, root, "order_messages"))
+    return stream_orders.ingested(spark, out)
+
+
+def earliest_per_window_stream(spark: SparkSession, root: str) -> DataFrame:
+    from rivulet.session import run_folder
+    from rivulet.streaming import keyed as stream_keyed
+
+    out = run_folder(spark, "earliest_per_window_stream")
+    stream_keyed.run_earliest_per_window(spark, out, replay_path=_replay(spark, root, "keyed_lines"))
+    return stream_keyed.earliest_output(spark, out)
+
+
+def earliest_per_window_native(spark: SparkSession, root: str) -> DataFrame:
+    from rivulet.session import run_folder
+    from rivulet.streaming import keyed as stream_keyed
+
+    out = run_folder(spark, "earliest_per_window_native")
+    stream_keyed.run_earliest_native(spark, out, replay_path=_replay(spark, root, "keyed_lines"))
+    return stream_keyed.earliest_output(spark, out)
+
+
+def word_count_stream_final(spark: SparkSession, root: str) -> DataFrame:
+    from rivulet.session import run_folder
+    from rivulet.streaming import words as stream_words
+
+    out = run_folder(spark, "word_count_stream_final")
+    stream_words.run_word_totals(spark, out, replay_path=_replay(spark, root, "text_lines"))
+    return stream_words.final_totals(spark, out)
+
+
+def parity_join_stream(spark: SparkSession, root: str) -> DataFrame:
+    from rivulet.session import run_folder
+    from rivulet.streaming import items as stream_items
+
+    out = run_folder(spark, "parity_join_stream")
+    stream_items.run_parity_join_stream(spark, out, replay_path=_replay(spark, root, "item_events"))
+    return stream_items.pairs_output(spark, out)

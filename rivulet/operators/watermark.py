@@ -25,12 +25,18 @@ def with_watermark_ms(
     after: bool = False,
     chunk: Column | None = None,
     n_chunks: int | None = None,
+    carry_max_ms: int | None = None,
 ) -> DataFrame:
-    """Add the watermark before (or, with ``after``, after) each record."""
+    """Add the watermark before (or, with ``after``, after) each record.
+
+    ``carry_max_ms`` is the largest event time seen before ``df`` starts, for
+    logs processed in consecutive pieces.
+    """
     out = running(
         df, order_cols, {"_max_ts": ("max", F.col(ts_col))}, chunk=chunk, n_chunks=n_chunks, inclusive=after
     )
-    return out.withColumn(name, F.greatest(F.coalesce(F.col("_max_ts"), F.lit(0)), F.lit(0)) - F.lit(delay_ms)).drop("_max_ts")
+    seen = F.greatest(F.coalesce(F.col("_max_ts"), F.lit(0)), F.lit(0), F.lit(carry_max_ms or 0))
+    return out.withColumn(name, seen - F.lit(delay_ms)).drop("_max_ts")
 
 
 def window_is_late(window_end_ms: Column, watermark_ms: Column) -> Column:

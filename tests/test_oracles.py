@@ -45,6 +45,12 @@ CASES = {
     "window_contents_keyed": (jobs.window_contents_keyed, keyed_sql.WINDOW_CONTENTS_KEYED_SQL),
     "keyed_window_counts": (jobs.keyed_window_counts, keyed_sql.KEYED_WINDOW_COUNTS_SQL),
     "kv_upsert_state": (jobs.kv_upsert_state, kv_sql.KV_UPSERT_STATE_SQL),
+    "kv_custom_writer": (jobs.kv_custom_writer, kv_sql.KV_UPSERT_STATE_SQL),
+    "top_spenders_stream": (jobs.top_spenders_stream, orders_sql.TOP_SPENDERS_STREAM_SQL),
+    "user_window_spend_stream": (jobs.user_window_spend_stream, orders_sql.USER_WINDOW_SPEND_STREAM_SQL),
+    "earliest_per_window_stream": (jobs.earliest_per_window_stream, keyed_sql.EARLIEST_PER_WINDOW_STREAM_SQL),
+    "word_count_stream_final": (jobs.word_count_stream_final, words_sql.WORD_COUNT_LOWER_SQL),
+    "parity_join_stream": (jobs.parity_join_stream, items_sql.EVEN_ODD_PAIRS_SQL),
 }
 
 
