@@ -3,23 +3,31 @@
 Field names match exactly, case included, and unknown fields are ignored.
 Numbers may arrive quoted; text is trimmed of spaces before it is read as a
 number.  A missing field, JSON null, other text, or a fraction in an integer
-field gives null.  Money is summed as an exact decimal.
+field gives null.
+
+Money is summed exactly as whole micro-units in a BIGINT (the price's shortest
+decimal form times 10^6; ANSI mode raises on overflow rather than wrapping),
+which keeps aggregation buffers fixed-width, and becomes DOUBLE only on output.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.numbers import parse_double, parse_long
-from rivulet.schemas import CORRUPT_FIELD, ORDER_JSON_SCHEMA
+from rivulet.schemas import CORRUPT_FIELD, ORDER_FIELDS, ORDER_JSON_SCHEMA
 
-# Exact decimal type that order prices are summed in before they become DOUBLE.
-MONEY_PRECISION = 28
+# Decimal places kept when a price becomes whole money units.
 MONEY_SCALE = 6
 
 
-def money(price: Column, precision: int = MONEY_PRECISION, scale: int = MONEY_SCALE) -> Column:
-    """A double price as an exact decimal (the shortest decimal of the double)."""
-    return price.cast(f"decimal({precision},{scale})")
+def money(price: Column, scale: int = MONEY_SCALE) -> Column:
+    """A double price as exact whole units of ``10^-scale`` (BIGINT)."""
+    return (price.cast(f"decimal({18 + scale},{scale})") * F.lit(10**scale)).cast("bigint")
+
+
+def money_to_double(units: Column, scale: int = MONEY_SCALE) -> Column:
+    """Summed money units as the DOUBLE nearest to their exact decimal value."""
+    return (units.cast("decimal(38,0)") / F.lit(10**scale)).cast("double")
 
 
 def utf8_text(binary: Column) -> Column:
@@ -41,42 +49,43 @@ def order_struct(text: Column) -> Column:
 
 
 def with_order_fields(messages: DataFrame) -> DataFrame:
-    """Add ``raw`` (decoded value), ``j`` (raw JSON fields) and typed order columns."""
+    """Add ``raw`` (decoded value), the raw JSON field texts and typed order columns.
+
+    The JSON is parsed inside a generator (``inline``), so later filters on the
+    parsed fields stay above it and each message is parsed exactly once.
+    """
     raw = utf8_text(F.col("value"))
-    df = messages.select(
+    decoded = messages.select(
         "partition",
         "offset",
         arrival_ms(F.col("timestamp")).alias("arrival_ms"),
-        F.col("timestamp").alias("arrival_time"),
         (F.col("value").isNull()).alias("value_is_null"),
         raw.alias("raw"),
-    ).withColumn("j", order_struct(F.col("raw")))
-    return df.select(
+    )
+    texts = [f"t_{name}" for name in ORDER_FIELDS]
+    fields = decoded.select("*", F.inline(F.array(order_struct(F.col("raw")))).alias(*texts, CORRUPT_FIELD))
+    return fields.select(
         "*",
-        parse_long(F.trim(F.col("j.userId"))).alias("user_id"),
-        parse_long(F.trim(F.col("j.itemId"))).alias("item_id"),
-        F.col("j.citeName").alias("city"),
-        parse_double(F.trim(F.col("j.price"))).alias("price"),
-        parse_long(F.trim(F.col("j.timeStamp"))).alias("ts_ms"),
+        (F.col("raw").isNotNull() & F.col(CORRUPT_FIELD).isNull() & (F.trim(F.col("raw")) != "")).alias("is_object"),
+        parse_long(F.trim(F.col("t_userId"))).alias("user_id"),
+        parse_long(F.trim(F.col("t_itemId"))).alias("item_id"),
+        F.col("t_citeName").alias("city"),
+        parse_double(F.trim(F.col("t_price"))).alias("price"),
+        parse_long(F.trim(F.col("t_timeStamp"))).alias("ts_ms"),
     )
 
 
-def is_json_object(df_cols_prefix: str = "j") -> Column:
-    """True when the value parsed as a JSON object (no corrupt-record text)."""
-    return F.col(f"{df_cols_prefix}.{CORRUPT_FIELD}").isNull() & F.col(df_cols_prefix).isNotNull()
-
-
 def quarantine_reason() -> Column:
     """First reason a parsed message cannot feed the order jobs, else null."""
-    missing = [F.col(f"j.{name}").isNull() for name in ("userId", "price", "timeStamp")]
+    missing = [F.col(f"t_{name}").isNull() for name in ("userId", "price", "timeStamp")]
     bad = [
-        F.col("j.userId").isNotNull() & F.col("user_id").isNull(),
-        F.col("j.price").isNotNull() & F.col("price").isNull(),
-        F.col("j.timeStamp").isNotNull() & F.col("ts_ms").isNull(),
+        F.col("t_userId").isNotNull() & F.col("user_id").isNull(),
+        F.col("t_price").isNotNull() & F.col("price").isNull(),
+        F.col("t_timeStamp").isNotNull() & F.col("ts_ms").isNull(),
     ]
     return (
         F.when(F.col("value_is_null"), F.lit("null_value"))
-        .when(~is_json_object(), F.lit("not_json"))
+        .when(~F.col("is_object"), F.lit("not_json"))
         .when(missing[0] | missing[1] | missing[2], F.lit("missing_field"))
         .when(bad[0] | bad[1] | bad[2], F.lit("bad_number"))
     )

@@ -3,8 +3,8 @@
 Input is a topic dump with the broker schema (``key``, ``value``, ``topic``,
 ``partition``, ``offset``, ``timestamp``, ``timestampType``).  Arrival order is
 ``(arrival_ms, partition, offset)``.  Windows are 600 s long and slide by 20 s
-on the order's own event time unless told otherwise.  Money is summed as an
-exact decimal and turned into DOUBLE at the end, so ranks do not depend on
+on the order's own event time unless told otherwise.  Money is summed exactly
+(as whole micro-units) and turned into DOUBLE at the end, so ranks do not depend on
 summation order.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.orders import money, quarantine_reason, with_order_fields
+from rivulet.functions.orders import money, money_to_double, quarantine_reason, with_order_fields
 from rivulet.functions.timecols import floor_to
 from rivulet.functions.render import double_text, render_order
 from rivulet.operators.prefix import running
@@ -67,7 +67,7 @@ def order_quarantine(messages: DataFrame) -> DataFrame:
 
 
 def valid_orders(messages: DataFrame) -> DataFrame:
-    """Valid orders with ``amount``, the price as an exact decimal."""
+    """Valid orders with ``amount``, the price in exact whole money units."""
     return (
         parse_order_json(messages)
         .where(F.col("valid"))
@@ -110,7 +110,7 @@ def rank_spenders(totals: DataFrame, n: int = TOP_N, highest: bool = True) -> Da
     ranked = top_n(totals, [START], order, n)
     return ranked.select(
         START, END, F.col("rank").cast("int").alias("rank"), "user_id",
-        F.col("amount").cast("double").alias("total"), "n_orders",
+        money_to_double(F.col("amount")).alias("total"), "n_orders",
     )
 
 
@@ -130,7 +130,7 @@ def bottom_spenders(messages: DataFrame, n: int = TOP_N, size_ms: int = WINDOW_M
 def processing_time_spend(messages: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Per-user totals in sliding windows over the broker arrival time."""
     totals = user_window_totals(valid_orders(messages), "arrival_ms", size_ms, slide_ms)
-    return totals.select(START, END, "user_id", F.col("amount").cast("double").alias("total"), "n_orders")
+    return totals.select(START, END, "user_id", money_to_double(F.col("amount")).alias("total"), "n_orders")
 
 
 def top_spenders_processing_time(messages: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -141,7 +141,7 @@ def user_window_spend(messages: DataFrame, size_ms: int = WINDOW_MS, slide_ms: i
     """Per user and window: the reduced order (summed price, first order's other fields)."""
     totals = user_window_totals(valid_orders(messages), "ts_ms", size_ms, slide_ms, with_first=True)
     return totals.select(
-        START, END, "user_id", F.col("amount").cast("double").alias("total"), "n_orders", "item_id", "city", "ts_ms"
+        START, END, "user_id", money_to_double(F.col("amount")).alias("total"), "n_orders", "item_id", "city", "ts_ms"
     )
 
 
@@ -154,7 +154,7 @@ def global_window_spend(messages: DataFrame, size_ms: int = WINDOW_MS, slide_ms:
         first_order=arrival_key(),
     )
     return agg.select(
-        START, END, F.col("amount").cast("double").alias("total"), "n_orders", "user_id", "item_id", "city", "ts_ms"
+        START, END, money_to_double(F.col("amount")).alias("total"), "n_orders", "user_id", "item_id", "city", "ts_ms"
     )
 
 
@@ -167,14 +167,14 @@ def city_spend_per_window(messages: DataFrame, size_ms: int = WINDOW_MS, slide_m
     agg = per_user.groupBy(START, END, "city").agg(
         F.sum("amount").alias("amount"), F.sum("n_orders").alias("n_orders"), F.count(F.lit(1)).alias("n_users")
     )
-    return agg.select(START, END, "city", F.col("amount").cast("double").alias("total"), "n_orders", "n_users")
+    return agg.select(START, END, "city", money_to_double(F.col("amount")).alias("total"), "n_orders", "n_users")
 
 
 def window_leaderboard_full(messages: DataFrame) -> DataFrame:
     """Every per-user total of a window as one list, highest first, ties to the lower user."""
     totals = user_window_totals(valid_orders(messages))
     board = ordered_list(
-        totals.withColumn("total", F.col("amount").cast("double")),
+        totals.withColumn("total", money_to_double(F.col("amount"))),
         [START, END],
         [-F.col("amount"), F.col("user_id")],
         ["user_id", "total"],
@@ -192,7 +192,7 @@ def window_spend_rollup(messages: DataFrame, tumble_ms: int = SLIDE_MS) -> DataF
     )
     return agg.select(
         "rollup_start_ms", (F.col("rollup_start_ms") + tumble_ms).alias("rollup_end_ms"), "n_users",
-        F.col("grand").cast("double").alias("grand_total"), F.col("top").cast("double").alias("max_total"),
+        money_to_double(F.col("grand")).alias("grand_total"), money_to_double(F.col("top")).alias("max_total"),
     )
 
 
@@ -212,7 +212,7 @@ def running_spend_per_user(messages: DataFrame, chunk_ms: int = 3_600_000) -> Da
         {"_spent": ("sum", F.col("amount")), "n_orders": ("sum", F.lit(1).cast("bigint"))},
         partition_cols=["user_id"], chunk=chunk,
     )
-    return out.select("partition", "offset", "user_id", F.col("_spent").cast("double").alias("running_total"), "n_orders")
+    return out.select("partition", "offset", "user_id", money_to_double(F.col("_spent")).alias("running_total"), "n_orders")
 
 
 # ---------------------------------------------------------------- stream semantics on the stored log
@@ -272,7 +272,7 @@ def top_spenders_closed(messages: DataFrame, n: int = TOP_N, delay_ms: int = STR
 
 def user_window_spend_closed(messages: DataFrame, delay_ms: int = STREAM_DELAY_MS) -> DataFrame:
     spend = closed_user_window_spend(messages, delay_ms)
-    return spend.select(START, END, "user_id", F.col("amount").cast("double").alias("total"), "n_orders",
+    return spend.select(START, END, "user_id", money_to_double(F.col("amount")).alias("total"), "n_orders",
                         "item_id", "city", "ts_ms")
 
 
@@ -283,7 +283,7 @@ def ranked_reduced_orders(messages: DataFrame, n: int = TOP_N, delay_ms: int = S
     """Ranked rows of the closed windows, each with the user's reduced order fields."""
     spend = closed_user_window_spend(messages, delay_ms)
     ranked = top_n(spend, [START], [F.col("amount").desc(), F.col("user_id").asc()], n)
-    return ranked.withColumn("total", F.col("amount").cast("double"))
+    return ranked.withColumn("total", money_to_double(F.col("amount")))
 
 
 def topn_hash_entries(ranked: DataFrame) -> DataFrame:
