@@ -38,8 +38,13 @@ def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
 
 
 def replay_glob(path: str) -> str:
-    """A glob that matches exactly ``path``, so a single stored file can be streamed."""
+    """A glob that matches exactly ``path``, so a single stored file can be streamed.
+
+    Paths that already hold glob characters are used as they are.
+    """
     path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
     return path[:-1] + f"[{path[-1]}]"
 
 
