@@ -36,27 +36,35 @@ def quantile_bounds(df: DataFrame, col: str, n_chunks: int | None = None, relati
     return sorted(set(df.stat.approxQuantile(col, probs, relative_error))) if probs else []
 
 
-def with_chunk_of(df: DataFrame, col: str, bounds: Sequence[float], name: str = CHUNK) -> DataFrame:
-    """Add ``name``: how many ``bounds`` are at or below ``col``, by binary lifting.
+def chunk_of(value: Column, bounds: Sequence[float]) -> Column:
+    """How many ``bounds`` (sorted) are at or below ``value``, by binary lifting.
 
     Each row does ``log2(len(bounds))`` lookups in a constant array, so the cost
     does not grow with the number of chunks.
     """
     if not bounds:
-        return df.withColumn(name, F.lit(0))
+        return F.lit(0)
     size = 1
     while size <= len(bounds):
         size *= 2
     padded = list(bounds) + [float("inf")] * (size - len(bounds))
     arr = F.array(*[F.lit(b) for b in padded])
-    x = F.col(col).cast("double")
-    out = df.withColumn(name, F.lit(0))
+    x = value.cast("double")
+    steps = []
     step = size // 2
     while step >= 1:
-        probe = F.col(name) + F.lit(step)
-        out = out.withColumn(name, F.when(F.element_at(arr, probe) <= x, probe).otherwise(F.col(name)))
+        steps.append(step)
         step //= 2
-    return out
+    return F.aggregate(
+        F.array(*[F.lit(s) for s in steps]),
+        F.lit(0),
+        lambda idx, s: F.when(F.element_at(arr, idx + s) <= x, idx + s).otherwise(idx),
+    )
+
+
+def with_chunk_of(df: DataFrame, col: str, bounds: Sequence[float], name: str = CHUNK) -> DataFrame:
+    """Add ``name``: the chunk of ``col`` under ``bounds`` (see :func:`chunk_of`)."""
+    return df.withColumn(name, chunk_of(F.col(col), bounds))
 
 
 def running(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.orders import money, money_to_double, quarantine_reason, with_order_fields
 from rivulet.functions.timecols import floor_to
 from rivulet.functions.render import double_text, render_order
-from rivulet.operators.prefix import running
+from rivulet.operators.prefix import chunk_of, quantile_bounds, running
 from rivulet.operators.ranking import ordered_list, top_n
 from rivulet.operators.sketches import HASH, bottom_k, bottom_k_estimate, item_hash
 from rivulet.operators.watermark import window_is_late, with_watermark_ms
@@ -218,8 +218,20 @@ def running_spend_per_user(messages: DataFrame, chunk_ms: int = 3_600_000) -> Da
 # ---------------------------------------------------------------- stream semantics on the stored log
 
 
+def arrival_chunk(messages: DataFrame, n_chunks: int | None = None) -> Column:
+    """Chunk number growing with arrival time, cut at approximate quantiles.
+
+    The quantiles come from the raw broker timestamps (a one-column scan), so
+    the JSON is not parsed an extra time.
+    """
+    times = messages.select(F.unix_millis("timestamp").alias("arrival_ms"))
+    bounds = quantile_bounds(times, "arrival_ms", n_chunks)
+    return chunk_of(F.col("arrival_ms"), bounds)
+
+
 def orders_with_watermark(messages: DataFrame, delay_ms: int = STREAM_DELAY_MS, after: bool = False) -> DataFrame:
-    return with_watermark_ms(valid_orders(messages), list(ARRIVAL), "ts_ms", delay_ms, after=after)
+    return with_watermark_ms(valid_orders(messages), list(ARRIVAL), "ts_ms", delay_ms, after=after,
+                             chunk=arrival_chunk(messages))
 
 
 def watermark_trace_orders(messages: DataFrame, delay_ms: int = STREAM_DELAY_MS) -> DataFrame:
