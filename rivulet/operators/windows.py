@@ -76,3 +76,13 @@ def sliding_aggregate(
     if firsts:
         cols += [F.col(f"_first.{name}").alias(name) for name in firsts]
     return out.select(*cols)
+
+
+def apply_to_windows(df: DataFrame, group_cols: Sequence[str], fn, schema) -> DataFrame:
+    """Hand each window's rows (one pandas DataFrame per group) to ``fn``.
+
+    For functions that need a whole window at once; built-in aggregates are
+    preferable whenever they can express the result, since they combine
+    partially before the shuffle.
+    """
+    return df.groupBy(*group_cols).applyInPandas(fn, schema)
