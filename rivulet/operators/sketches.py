@@ -75,8 +75,8 @@ def heavy_hitter_candidates(items: DataFrame, col: str, epsilon: float) -> DataF
 
 def heavy_hitter_estimates(candidates: DataFrame) -> DataFrame:
     """``(item, estimate)``: reported counts plus the thresholds of silent partitions."""
-    total_floor = candidates.where(F.col("item").isNull()).agg(F.coalesce(F.sum("floor"), F.lit(0))).first()[0]
+    total_floor = candidates.where(F.col("item").isNull()).agg(F.coalesce(F.sum("floor"), F.lit(0))).scalar()
     reported = candidates.where(F.col("item").isNotNull()).groupBy("item").agg(
         F.sum("count").alias("_c"), F.sum("floor").alias("_f")
     )
-    return reported.select("item", (F.col("_c") + F.lit(int(total_floor)) - F.col("_f")).alias("estimate"))
+    return reported.select("item", (F.col("_c") + total_floor - F.col("_f")).alias("estimate"))

@@ -111,5 +111,5 @@ def closed_earliest_per_window(lines: DataFrame, size_ms: int = WINDOW_MS, delay
     """Rows of :func:`earliest_per_window` whose window closed under the final watermark."""
     rows = earliest_per_window(lines, size_ms, delay_ms)
     parsed = parse_keyed_lines(lines)
-    wm = parsed.agg((F.greatest(F.coalesce(F.max("ts_ms"), F.lit(0)), F.lit(0)) - F.lit(delay_ms)).alias("final_wm"))
-    return rows.join(F.broadcast(wm), window_is_late(F.col(END), F.col("final_wm"))).drop("final_wm")
+    final_wm = parsed.agg(F.greatest(F.coalesce(F.max("ts_ms"), F.lit(0)), F.lit(0)) - F.lit(delay_ms)).scalar()
+    return rows.where(window_is_late(F.col(END), final_wm))

@@ -270,8 +270,7 @@ def closed_user_window_spend(messages: DataFrame, delay_ms: int = STREAM_DELAY_M
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_orders"),
         F.min(F.struct(arrival_key().alias("o"), "item_id", "city", "ts_ms")).alias("_first"),
     )
-    wm = F.broadcast(final_watermark(valid_orders(messages), delay_ms))
-    closed = totals.join(wm, window_is_late(F.col(END), F.col("final_wm")), "inner").drop("final_wm")
+    closed = totals.where(window_is_late(F.col(END), final_watermark(valid_orders(messages), delay_ms).scalar()))
     return closed.select(START, END, "user_id", "amount", "n_orders",
                          F.col("_first.item_id").alias("item_id"), F.col("_first.city").alias("city"),
                          F.col("_first.ts_ms").alias("ts_ms"))
