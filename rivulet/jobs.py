@@ -28,82 +28,102 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def top_spenders(spark: SparkSession, root: str) -> DataFrame:
+    """Ten highest-spending users per 600 s window sliding by 20 s (event time), from raw order messages."""
     return order_plans.top_spenders(_read(spark, root, "order_messages"))
 
 
 def bottom_spenders(spark: SparkSession, root: str) -> DataFrame:
+    """Ten lowest-spending users per sliding window, lowest first (what an ascending bounded buffer keeps)."""
     return order_plans.bottom_spenders(_read(spark, root, "order_messages"))
 
 
 def top_spenders_processing_time(spark: SparkSession, root: str) -> DataFrame:
+    """Ten highest spenders per sliding window of broker arrival time instead of order time."""
     return order_plans.top_spenders_processing_time(_read(spark, root, "order_messages"))
 
 
 def processing_time_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user totals and order counts in sliding windows of broker arrival time."""
     return order_plans.processing_time_spend(_read(spark, root, "order_messages"))
 
 
 def parse_order_json(spark: SparkSession, root: str) -> DataFrame:
+    """Typed order per message that is a JSON object, with its broker position and a validity flag."""
     return order_plans.parse_order_json(_read(spark, root, "order_messages"))
 
 
 def order_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that cannot feed the order jobs, with the first reason: null value, not JSON, missing field, bad number."""
     return order_plans.order_quarantine(_read(spark, root, "order_messages"))
 
 
 def format_orders(spark: SparkSession, root: str) -> DataFrame:
+    """One-line text form of every parsed order, as written to key-value stores and consoles."""
     return order_plans.format_orders(_read(spark, root, "order_messages"))
 
 
 def user_window_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and sliding window: summed price plus item, city and time of the user's first-arriving order."""
     return order_plans.user_window_spend(_read(spark, root, "order_messages"))
 
 
 def global_window_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Per sliding window over all users: summed price plus the fields of the window's first-arriving order."""
     return order_plans.global_window_spend(_read(spark, root, "order_messages"))
 
 
 def city_spend_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """Per sliding window and buyer city (exact text): total, orders and distinct buyers."""
     return order_plans.city_spend_per_window(_read(spark, root, "order_messages"))
 
 
 def window_leaderboard_full(spark: SparkSession, root: str) -> DataFrame:
+    """Every per-user total of a window as one list, highest first, for ranking stages that need it whole."""
     return order_plans.window_leaderboard_full(_read(spark, root, "order_messages"))
 
 
 def window_spend_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user window totals regrouped into 20 s tumbling windows on their window time."""
     return order_plans.window_spend_rollup(_read(spark, root, "order_messages"))
 
 
 def running_spend_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """After every valid order, the user's spending and order count so far in arrival order."""
     return order_plans.running_spend_per_user(_read(spark, root, "order_messages"))
 
 
 def watermark_trace_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid order's event time and the 3 s watermark after it, in arrival order."""
     return order_plans.watermark_trace_orders(_read(spark, root, "order_messages"))
 
 
 def late_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every (order, window) pair that arrives after the window closed under the 3 s per-order watermark."""
     return order_plans.late_orders(_read(spark, root, "order_messages"))
 
 
 def topn_hash_state(spark: SparkSession, root: str) -> DataFrame:
+    """Final key-value hash contents of the streaming ranking: key TOPN:<window end>, field rank, value the order text."""
     return order_plans.topn_hash_state(_read(spark, root, "order_messages"))
 
 
 def topn_score_hash(spark: SparkSession, root: str) -> DataFrame:
+    """The single-hash layout keyed by total as text, where equal totals overwrite each other."""
     return order_plans.topn_score_hash(_read(spark, root, "order_messages"))
 
 
 def approx_price_quantiles_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile price per sliding window."""
     return order_plans.approx_price_quantiles_per_window(_read(spark, root, "order_messages"))
 
 
 def approx_distinct_users_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct buyers per sliding window from mergeable bottom-k sketches."""
     return order_plans.approx_distinct_users_per_window(_read(spark, root, "order_messages"))
 
 
 def redelivered_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Messages whose key and value bytes repeat an earlier message, with the first copy's position."""
     return topic_plans.redelivered_orders(_read(spark, root, "order_messages"))
 
 
@@ -111,10 +131,12 @@ def redelivered_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consume_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The title topic replayed from its start: every message once, decoded as UTF-8 text."""
     return topic_plans.consume_topic(_read(spark, root, "title_messages"))
 
 
 def title_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each title was published, retried repeats included."""
     return topic_plans.title_counts(_read(spark, root, "title_messages"))
 
 
@@ -122,26 +144,32 @@ def title_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tokenize_lower(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-cased non-empty words of every line, one row per occurrence with its position."""
     return word_plans.tokenize_lower(_read(spark, root, "text_lines"))
 
 
 def tokenize_cased(spark: SparkSession, root: str) -> DataFrame:
+    """Case-kept tokens of every line with Java's split rule for empty tokens."""
     return word_plans.tokenize_cased(_read(spark, root, "text_lines"))
 
 
 def word_count_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Case-kept word count computed with SQL over a view of the tokens."""
     return word_plans.word_count_sql(_read(spark, root, "text_lines"))
 
 
 def word_count_lower(spark: SparkSession, root: str) -> DataFrame:
+    """Total occurrences of each lower-cased word over all lines."""
     return word_plans.word_count_lower(_read(spark, root, "text_lines"))
 
 
 def word_count_running(spark: SparkSession, root: str) -> DataFrame:
+    """For every word occurrence in arrival order, the count of that word so far."""
     return word_plans.word_count_running(_read(spark, root, "text_lines"))
 
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """Approximately the hundred most frequent lower-cased words, counts over-estimated by at most 0.1% of all words."""
     return word_plans.approx_top_words(_read(spark, root, "text_lines"))
 
 
@@ -149,26 +177,32 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Every item tagged with its route list: 'even' for ids divisible by two, else 'odd'."""
     return items_plans.split_routes(_read(spark, root, "item_events"))
 
 
 def select_route(spark: SparkSession, root: str) -> DataFrame:
+    """Items of one route (the odd route by default)."""
     return items_plans.select_route(_read(spark, root, "item_events"))
 
 
 def parity_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every even item paired with every odd item of the same name, via SQL over two route views."""
     return items_plans.parity_join(_read(spark, root, "item_events"))
 
 
 def parity_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per name: even and odd item counts and the number of pairs the join produces."""
     return items_plans.parity_pair_counts(_read(spark, root, "item_events"))
 
 
 def format_items(spark: SparkSession, root: str) -> DataFrame:
+    """One-line text form of every item."""
     return items_plans.format_items(_read(spark, root, "item_events"))
 
 
 def map_key_value(spark: SparkSession, root: str) -> DataFrame:
+    """Each item name as a key-value pair (name, name + '_sink2')."""
     return items_plans.map_key_value(_read(spark, root, "item_events"))
 
 
@@ -176,34 +210,42 @@ def map_key_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_keyed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted key,epoch_millis lines as keyed events with their event time."""
     return keyed_plans.parse_keyed_lines(_read(spark, root, "keyed_lines"))
 
 
 def keyed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected key,millis lines with the reason, as a quarantine for the windowed job."""
     return keyed_plans.keyed_line_rejects(_read(spark, root, "keyed_lines"))
 
 
 def earliest_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest on-time event per key and 5 s window under a per-line 5 s watermark."""
     return keyed_plans.earliest_per_window(_read(spark, root, "keyed_lines"))
 
 
 def late_keyed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines dropped as late by the windowed job, with the watermark they met."""
     return keyed_plans.late_keyed_lines(_read(spark, root, "keyed_lines"))
 
 
 def late_share_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per key and hour of event time, on-time and late line counts."""
     return keyed_plans.late_share_per_hour(_read(spark, root, "keyed_lines"))
 
 
 def window_contents_keyed(spark: SparkSession, root: str) -> DataFrame:
+    """All on-time events of each key and 5 s window, in arrival order."""
     return keyed_plans.window_contents_keyed(_read(spark, root, "keyed_lines"))
 
 
 def keyed_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events per key in 5 s tumbling windows over all accepted lines, late ones included."""
     return keyed_plans.keyed_window_counts(_read(spark, root, "keyed_lines"))
 
 
 def watermark_trace_keyed(spark: SparkSession, root: str) -> DataFrame:
+    """Each accepted line's event time and the 5 s watermark after it."""
     return keyed_plans.watermark_trace_keyed(_read(spark, root, "keyed_lines"))
 
 
@@ -211,10 +253,12 @@ def watermark_trace_keyed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kv_upsert_state(spark: SparkSession, root: str) -> DataFrame:
+    """Final key-value contents after all writes, replays included: the greatest write id per exact key wins."""
     return kv_plans.kv_upsert_state(_read(spark, root, "kv_writes"))
 
 
 def kv_load(spark: SparkSession, root: str) -> DataFrame:
+    """Final key-value contents after loading every item name as (name, name + '_sink2')."""
     return kv_plans.kv_load_pairs(_read(spark, root, "item_events"))
 
 
@@ -261,6 +305,7 @@ def top_spenders_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_window_spend_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user window records emitted by the streaming ranking job when each window closes."""
     from rivulet.session import run_folder
     from rivulet.streaming import orders as stream_orders
 
@@ -280,6 +325,7 @@ def top_spenders_update_mode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_order_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The order topic landed as text by a checkpointed stream: every (partition, offset) once."""
     from rivulet.session import run_folder
     from rivulet.streaming import orders as stream_orders
 
@@ -289,6 +335,7 @@ def ingest_order_topic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def earliest_per_window_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The earliest-event job as a stream with the per-line watermark; open windows stay unemitted."""
     from rivulet.session import run_folder
     from rivulet.streaming import keyed as stream_keyed
 
@@ -298,6 +345,7 @@ def earliest_per_window_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def earliest_per_window_native(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest event per key and window with Spark's own per-batch watermark."""
     from rivulet.session import run_folder
     from rivulet.streaming import keyed as stream_keyed
 
@@ -307,6 +355,7 @@ def earliest_per_window_native(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count_stream_final(spark: SparkSession, root: str) -> DataFrame:
+    """The latest total a long-running word-count stream emitted for each word."""
     from rivulet.session import run_folder
     from rivulet.streaming import words as stream_words
 
@@ -316,6 +365,7 @@ def word_count_stream_final(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parity_join_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The even/odd join run as a stream-stream join; every pair appended once."""
     from rivulet.session import run_folder
     from rivulet.streaming import items as stream_items
 
