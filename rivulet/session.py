@@ -28,21 +28,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must name a shared file system.  Only a local
     session without the setting (tests, a laptop) gets a fresh folder of its
-    own, which is then recorded in the session so later calls agree.
+    own, registered as the context's checkpoint folder so later calls agree.
     """
     root = _conf_value(spark, CHECKPOINT_CONF)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder (HDFS, S3, ...) "
             "so that checkpoints and intermediate tables survive executor loss"
         )
-    root = tempfile.mkdtemp(prefix="rivulet-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
