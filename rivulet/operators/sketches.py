@@ -1,15 +1,13 @@
-"""Approximate aggregates whose size does not grow with the data.
+"""Heavy hitters whose summary size does not grow with the data.
 
-* Bottom-k distinct counting: keep the ``k`` smallest 64-bit hashes of a group's
-  items.  Exact while a group has fewer than ``k`` distinct items; otherwise the
-  estimate ``(k - 1) / u_k`` (``u_k`` the k-th smallest hash scaled to (0, 1))
-  has a relative standard error of about ``1 / sqrt(k - 2)``.  Sketches of
-  panes merge into sketches of windows by taking the bottom ``k`` of the union.
+Each partition counts its own items and reports only those above ``epsilon``
+times its size, with that threshold.  An item's estimate adds its reported
+counts and the threshold of every partition that did not report it, so
+``count <= estimate <= count + epsilon * N``, and at most ``1 / epsilon``
+items per partition cross the shuffle.
 
-* Heavy hitters: each partition counts its own items and reports only those
-  above ``epsilon`` times its size, with that threshold.  An item's estimate
-  adds its reported counts and the threshold of every partition that did not
-  report it, so ``count <= estimate <= count + epsilon * N``.
+Distinct counts and quantiles use Spark's built-in mergeable sketches (Theta
+and KLL) instead; see :mod:`rivulet.plans.orders`.
 """
 
 from __future__ import annotations
@@ -18,34 +16,10 @@ import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.operators.ranking import top_n
-
-HASH = "_h"
-_TWO_64 = float(2**64)
-_TWO_63 = float(2**63)
-
-
-def item_hash(col: Column) -> Column:
-    return F.xxhash64(col)
-
-
-def bottom_k(df: DataFrame, group_cols: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` smallest distinct hashes per group (``df`` has the ``_h`` column)."""
-    distinct = df.select(*group_cols, HASH).distinct()
-    return top_n(distinct, group_cols, [F.col(HASH).asc()], k, rank_col="_r").drop("_r")
-
-
-def bottom_k_estimate(sketch: DataFrame, group_cols: Sequence[str], k: int, name: str) -> DataFrame:
-    """Distinct-count estimate per group from its bottom-k hashes."""
-    agg = sketch.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.max(HASH).alias("_hk"))
-    scaled = (F.col("_hk").cast("double") + F.lit(_TWO_63) + F.lit(1.0)) / F.lit(_TWO_64)
-    estimate = F.when(F.col("_n") < k, F.col("_n")).otherwise(F.round(F.lit(k - 1) / scaled).cast("bigint"))
-    return agg.select(*group_cols, estimate.alias(name))
-
 
 def heavy_hitter_candidates(items: DataFrame, col: str, epsilon: float) -> DataFrame:
     """Per partition: items counted above ``floor(epsilon * n_p)`` and every partition's threshold.

@@ -18,7 +18,6 @@ from rivulet.functions.timecols import floor_to
 from rivulet.functions.render import double_text, render_order
 from rivulet.operators.prefix import chunk_of, quantile_bounds, running
 from rivulet.operators.ranking import ordered_list, top_n
-from rivulet.operators.sketches import HASH, bottom_k, bottom_k_estimate, item_hash
 from rivulet.operators.watermark import window_is_late, with_watermark_ms
 from rivulet.operators.windows import END, START, assign_sliding, sliding_aggregate, window_starts
 from rivulet.schemas import ORDER_COLUMNS, RANKED_COLUMNS
@@ -333,29 +332,40 @@ def topn_score_hash(messages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- approximate window statistics
 
 
-def approx_price_quantiles_per_window(messages: DataFrame, accuracy: int = 10_000,
+def approx_price_quantiles_per_window(messages: DataFrame, k: int = 2000,
                                       size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Approximate p50, p90 and p99 price per window (each a price of the window)."""
-    per_window = assign_sliding(valid_orders(messages).select("ts_ms", "price"), "ts_ms", size_ms, slide_ms)
-    agg = per_window.groupBy(START, END).agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.percentile_approx("price", [0.5, 0.9, 0.99], accuracy).alias("q"),
+    """Approximate p50, p90 and p99 price per window, each a price of the window.
+
+    Every 20 s pane keeps a KLL quantile sketch of its prices; a window merges
+    the sketches of its 30 panes, so no order is copied 30 times.  With the
+    default ``k`` the rank error is about 0.1% of the window's orders, and
+    windows with fewer than ``k`` orders are exact.
+    """
+    orders = valid_orders(messages).select(floor_to(F.col("ts_ms"), slide_ms).alias("_pane"), "price")
+    panes = orders.groupBy("_pane").agg(F.kll_sketch_agg_double("price", k).alias("_sk"), F.count(F.lit(1)).alias("_n"))
+    fanned = panes.select(F.explode(window_starts(F.col("_pane"), size_ms, slide_ms)).alias(START), "_sk", "_n")
+    merged = fanned.groupBy(START).agg(F.kll_merge_agg_double("_sk", k).alias("_sk"), F.sum("_n").alias("n_orders"))
+    q = F.kll_sketch_get_quantile_double("_sk", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
+    return merged.select(
+        START, (F.col(START) + F.lit(size_ms)).alias(END), "n_orders",
+        q[0].alias("p50"), q[1].alias("p90"), q[2].alias("p99"),
     )
-    return agg.select(START, END, "n_orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_distinct_users_per_window(messages: DataFrame, k: int = 4096,
+def approx_distinct_users_per_window(messages: DataFrame, lg_nominal: int = 12,
                                      size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Approximate distinct buyers per window from bottom-k hash sketches.
+    """Approximate distinct buyers per window from mergeable Theta sketches.
 
-    Each 20 s pane keeps its ``k`` smallest user hashes; a window's sketch is the
-    bottom ``k`` of its panes' union.  Exact for windows with fewer than ``k``
-    users; otherwise about ``1 / sqrt(k)`` relative error.
+    Every 20 s pane keeps a Theta sketch of its buyers; a window's sketch is
+    the union of its 30 panes'.  Counts are exact while a window holds fewer
+    than ``2 ** lg_nominal`` buyers, with about ``1 / sqrt(2 ** lg_nominal)``
+    relative error beyond.
     """
-    orders = valid_orders(messages)
-    hashed = orders.select(floor_to(F.col("ts_ms"), slide_ms).alias("_pane"), item_hash(F.col("user_id")).alias(HASH))
-    pane_sketch = bottom_k(hashed, ["_pane"], k)
-    fanned = pane_sketch.select(F.explode(window_starts(F.col("_pane"), size_ms, slide_ms)).alias(START), HASH)
-    estimate = bottom_k_estimate(bottom_k(fanned, [START], k), [START], k, "approx_users")
-    counts = sliding_aggregate(orders, "ts_ms", [], size_ms, slide_ms, sums={"n_orders": F.lit(1).cast("bigint")})
-    return counts.join(estimate, START).select(START, END, "approx_users", "n_orders")
+    orders = valid_orders(messages).select(floor_to(F.col("ts_ms"), slide_ms).alias("_pane"), "user_id")
+    panes = orders.groupBy("_pane").agg(F.theta_sketch_agg("user_id", lg_nominal).alias("_sk"), F.count(F.lit(1)).alias("_n"))
+    fanned = panes.select(F.explode(window_starts(F.col("_pane"), size_ms, slide_ms)).alias(START), "_sk", "_n")
+    merged = fanned.groupBy(START).agg(F.theta_union_agg("_sk", lg_nominal).alias("_sk"), F.sum("_n").alias("n_orders"))
+    return merged.select(
+        START, (F.col(START) + F.lit(size_ms)).alias(END),
+        F.round(F.theta_sketch_estimate("_sk")).cast("bigint").alias("approx_users"), "n_orders",
+    )

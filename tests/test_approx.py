@@ -45,8 +45,8 @@ def test_approx_distinct_users(spark, sf_small):
         if u <= 100:
             assert est == u
         assert abs(est - u) <= 0.15 * u
-    # A small sketch is exercised too: estimates stay close once windows exceed k users.
-    small = {r[START]: r.approx_users for r in orders.approx_distinct_users_per_window(messages, k=64).collect()}
+    # A small sketch is exercised too: estimates stay close once windows exceed its size.
+    small = {r[START]: r.approx_users for r in orders.approx_distinct_users_per_window(messages, lg_nominal=6).collect()}
     within = sum(1 for s, (u, _) in exact.items() if abs(small[s] - u) <= 0.5 * u)
     assert within >= 0.95 * len(exact)
 
@@ -56,12 +56,15 @@ def test_approx_price_quantiles(spark, sf_small):
     valid = orders.valid_orders(messages)
     prices = assign_sliding(valid, "ts_ms", 600_000, 20_000).groupBy(START).agg(F.sort_array(F.collect_list("price")).alias("p"))
     prices = {r[START]: r.p for r in prices.collect()}
-    for r in orders.approx_price_quantiles_per_window(messages).collect():
+    default = [(r, 0.01) for r in orders.approx_price_quantiles_per_window(messages).collect()]
+    # A deliberately tiny sketch only promises a coarser rank error.
+    tiny = [(r, 0.1) for r in orders.approx_price_quantiles_per_window(messages, k=64).collect()]
+    for r, tolerance in default + tiny:
         ps = prices[r[START]]
         n = len(ps)
         assert r.n_orders == n and r[END] == r[START] + 600_000
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert v in ps
             lo, hi = bisect.bisect_left(ps, v) + 1, bisect.bisect_right(ps, v)
-            slack = max(1.0, 0.01 * n)
+            slack = max(1.0, tolerance * n)
             assert lo - slack <= q * n <= hi + slack
