@@ -118,7 +118,7 @@ def approx_price_quantiles_per_window(spark: SparkSession, root: str) -> DataFra
 
 
 def approx_distinct_users_per_window(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct buyers per sliding window from mergeable bottom-k sketches."""
+    """Approximate distinct buyers per sliding window from mergeable Theta sketches per pane."""
     return order_plans.approx_distinct_users_per_window(_read(spark, root, "order_messages"))
 
 
