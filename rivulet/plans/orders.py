@@ -198,18 +198,18 @@ def window_spend_rollup(messages: DataFrame, tumble_ms: int = SLIDE_MS) -> DataF
 # ---------------------------------------------------------------- running totals
 
 
-def running_spend_per_user(messages: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+def running_spend_per_user(messages: DataFrame, n_chunks: int | None = None) -> DataFrame:
     """After every valid order, that user's spending and order count so far.
 
-    The arrival order is cut into ``chunk_ms`` slices of arrival time so a
-    heavy buyer's history is spread over many tasks.
+    Arrival order is cut into chunks at quantiles of arrival time, so a heavy
+    buyer's history is spread over many tasks, each holding a bounded share of
+    the data.
     """
     orders = valid_orders(messages)
-    chunk = F.floor(F.col("arrival_ms") / F.lit(chunk_ms))
     out = running(
         orders, list(ARRIVAL),
         {"_spent": ("sum", F.col("amount")), "n_orders": ("sum", F.lit(1).cast("bigint"))},
-        partition_cols=["user_id"], chunk=chunk,
+        partition_cols=["user_id"], chunk=arrival_chunk(messages, n_chunks),
     )
     return out.select("partition", "offset", "user_id", money_to_double(F.col("_spent")).alias("running_total"), "n_orders")
 
