@@ -28,8 +28,8 @@ def test_tokenizers(spark):
 
 
 def test_word_counts(spark):
-    df = lines_df(spark, ["hello world flink flink flink"])
-    assert {(r.word, r.frequency) for r in words.word_count_sql(df).collect()} == {("hello", 1), ("world", 1), ("flink", 3)}
+    df = lines_df(spark, ["red blue green green green"])
+    assert {(r.word, r.frequency) for r in words.word_count_sql(df).collect()} == {("red", 1), ("blue", 1), ("green", 3)}
     running = [r["count"] for r in words.word_count_running(df).orderBy("position").collect()]
     assert running == [1, 1, 1, 2, 3]
 

@@ -12,11 +12,11 @@ from rivulet.tables import as_records, expose, from_rows, typed_values
 
 def test_typed_values_and_sql_word_count(spark):
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("frequency", T.IntegerType())])
-    df = typed_values(spark, [("hello", 1), ("world", 1), ("flink", 1), ("flink", 1), ("flink", 1)], schema)
+    df = typed_values(spark, [("red", 1), ("blue", 1), ("green", 1), ("green", 1), ("green", 1)], schema)
     assert df.schema == schema
     expose(df, "wc_rows", ["word", "frequency"])
     got = {r.word: r.f for r in spark.sql("SELECT word, SUM(frequency) AS f FROM wc_rows GROUP BY word").collect()}
-    assert got == {"hello": 1, "world": 1, "flink": 3}
+    assert got == {"red": 1, "blue": 1, "green": 3}
 
 
 def test_as_records_reorders_and_casts(spark):
