@@ -102,6 +102,11 @@ def late_orders(spark: SparkSession, root: str) -> DataFrame:
     return order_plans.late_orders(_read(spark, root, "order_messages"))
 
 
+def late_orders_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """Per sliding window, orders the streaming ranking counted and orders it dropped as late."""
+    return order_plans.late_orders_per_window(_read(spark, root, "order_messages"))
+
+
 def topn_hash_state(spark: SparkSession, root: str) -> DataFrame:
     """Final key-value hash contents of the streaming ranking: key TOPN:<window end>, field rank, value the order text."""
     return order_plans.topn_hash_state(_read(spark, root, "order_messages"))

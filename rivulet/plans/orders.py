@@ -251,6 +251,17 @@ def late_orders(messages: DataFrame, delay_ms: int = STREAM_DELAY_MS) -> DataFra
     return late.select("partition", "offset", "user_id", "ts_ms", START, "watermark_ms")
 
 
+def late_orders_per_window(messages: DataFrame, delay_ms: int = STREAM_DELAY_MS) -> DataFrame:
+    """Per sliding window: orders counted by the streaming ranking and orders it dropped as late.
+
+    Sizes the watermark delay: a window with many late orders was closed too early.
+    """
+    pairs = order_windows_with_lateness(messages, delay_ms)
+    return pairs.groupBy(START, END).agg(
+        F.sum((~F.col("late")).cast("bigint")).alias("n_counted"), F.sum(F.col("late").cast("bigint")).alias("n_late")
+    )
+
+
 def final_watermark(orders: DataFrame, delay_ms: int) -> DataFrame:
     """One-row table with the watermark after the whole log."""
     return orders.agg((F.greatest(F.coalesce(F.max("ts_ms"), F.lit(0)), F.lit(0)) - F.lit(delay_ms)).alias("final_wm"))

@@ -147,6 +147,13 @@ SELECT partition, "offset", user_id, ts_ms, window_start_ms, watermark_ms
 FROM marked_windows WHERE window_start_ms + 600000 - 1 <= watermark_ms
 """
 
+LATE_ORDERS_PER_WINDOW_SQL = _MARKED_ORDERS + """
+SELECT window_start_ms, window_start_ms + 600000 AS window_end_ms,
+       CAST(sum(CASE WHEN window_start_ms + 600000 - 1 <= watermark_ms THEN 0 ELSE 1 END) AS BIGINT) AS n_counted,
+       CAST(sum(CASE WHEN window_start_ms + 600000 - 1 <= watermark_ms THEN 1 ELSE 0 END) AS BIGINT) AS n_late
+FROM marked_windows GROUP BY window_start_ms
+"""
+
 # Per-user totals of closed windows over counted orders: the streaming job's output.
 _CLOSED_SPEND = _MARKED_ORDERS + """
 , final_wm AS (SELECT greatest(0, coalesce(max(ts_ms), 0)) - 3000 AS wm FROM valid_orders)

@@ -23,6 +23,7 @@ CASES = {
     "running_spend_per_user": (jobs.running_spend_per_user, orders_sql.RUNNING_SPEND_PER_USER_SQL),
     "watermark_trace_orders": (jobs.watermark_trace_orders, orders_sql.WATERMARK_TRACE_ORDERS_SQL),
     "late_orders": (jobs.late_orders, orders_sql.LATE_ORDERS_SQL),
+    "late_orders_per_window": (jobs.late_orders_per_window, orders_sql.LATE_ORDERS_PER_WINDOW_SQL),
     "redelivered_orders": (jobs.redelivered_orders, orders_sql.REDELIVERED_ORDERS_SQL),
     "tokenize_lower": (jobs.tokenize_lower, words_sql.TOKENIZE_LOWER_SQL),
     "tokenize_cased": (jobs.tokenize_cased, words_sql.TOKENIZE_CASED_SQL),
