@@ -36,20 +36,35 @@ def quantile_bounds(df: DataFrame, col: str, n_chunks: int | None = None, relati
     return sorted(set(df.stat.approxQuantile(col, probs, relative_error))) if probs else []
 
 
+# Up to this many boundaries the lookup is a balanced CASE tree (code-generated);
+# beyond it, a binary search in an array literal keeps the expression small.
+_TREE_LIMIT = 512
+
+
+def _tree(x: Column, bounds: Sequence[float], lo: int, hi: int) -> Column:
+    """Count of bounds at or below ``x``, known to lie in ``[lo, hi]``."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(x >= F.lit(bounds[mid - 1]), _tree(x, bounds, mid, hi)).otherwise(_tree(x, bounds, lo, mid - 1))
+
+
 def chunk_of(value: Column, bounds: Sequence[float]) -> Column:
-    """How many ``bounds`` (sorted) are at or below ``value``, by binary lifting.
+    """How many ``bounds`` (sorted) are at or below ``value``.
 
-    Each row does ``log2(len(bounds))`` lookups in a constant array, so the cost
-    does not grow with the number of chunks.
+    Each row does ``log2(len(bounds))`` comparisons, so the cost does not grow
+    with the number of chunks.
     """
     if not bounds:
         return F.lit(0)
+    x = value.cast("double")
+    if len(bounds) <= _TREE_LIMIT:
+        return _tree(x, list(bounds), 0, len(bounds))
     size = 1
     while size <= len(bounds):
         size *= 2
     padded = list(bounds) + [float("inf")] * (size - len(bounds))
     arr = F.array(*[F.lit(b) for b in padded])
-    x = value.cast("double")
     steps = []
     step = size // 2
     while step >= 1:

@@ -46,9 +46,10 @@ def test_global_running_max_with_explicit_chunks(spark):
     assert {r.seq: r.m for r in got.collect()} == expected
 
 
-def test_chunk_lookup_counts_bounds(spark):
-    df = spark.range(0, 1000).withColumn("x", F.col("id") * 3)
-    bounds = quantile_bounds(df, "x", 9)
+@pytest.mark.parametrize("n_chunks", [2, 9, 700])
+def test_chunk_lookup_counts_bounds(spark, n_chunks):
+    df = spark.range(0, 3000).withColumn("x", F.col("id") * 3 - 10)
+    bounds = quantile_bounds(df, "x", n_chunks)
     got = with_chunk_of(df, "x", bounds).collect()
     for r in got:
         assert r["_chunk"] == sum(1 for b in bounds if b <= r.x)
