@@ -28,7 +28,8 @@ def _lines(spark, replay_path, host, port, max_files_per_trigger):
     return socket_lines(spark, host, port)
 
 
-def _earliest(rows: DataFrame) -> DataFrame:
+def _earliest(state: DataFrame | None, partial: DataFrame) -> DataFrame:
+    rows = partial if state is None else state.unionByName(partial)
     return rows.groupBy(START, END, "key").agg(F.min("m").alias("m"))
 
 
@@ -72,7 +73,7 @@ def run_earliest_per_window(
         order_cols=["line_no"],
         prepare=lambda batch: parse_keyed_lines(batch, on_error),
         assign=lambda df: assign_tumbling(df, "ts_ms", size_ms),
-        partial=lambda pairs: pairs.groupBy(START, END, "key").agg(F.min(F.struct("ts_ms", "line_no")).alias("m")),
+        partial=lambda pairs, events: pairs.groupBy(START, END, "key").agg(F.min(F.struct("ts_ms", "line_no")).alias("m")),
         merge=_earliest,
         emit=_EmitEarliest(out_dir),
         on_late=_CountLate(out_dir),
