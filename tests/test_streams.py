@@ -98,3 +98,14 @@ def test_ingest_restart_lands_each_message_once(spark, odd_dir):
     stream_orders.run_ingest_topic(spark, out, replay_path=topic)
     got = stream_orders.ingested(spark, out)
     assert got.count() == got.select("partition", "offset").distinct().count() == read_table(spark, odd_dir, "order_messages").select("partition", "offset").distinct().count()
+
+
+def test_live_leaderboard_state_keeps_only_open_windows(spark, order_pieces):
+    out = tempfile.mkdtemp(prefix="rivulet-out-")
+    stream_orders.run_live_leaderboard(spark, out, replay_path=order_pieces, max_files_per_trigger=1)
+    versions = sorted(int(name.split("=")[1]) for name in os.listdir(os.path.join(out, "_board")) if name.startswith("v="))
+    assert versions == list(range(len(versions))) and len(versions) >= 4
+    board = spark.read.parquet(os.path.join(out, "_board", f"v={versions[-1]}"))
+    assert board.select("window_start_ms").distinct().count() <= 31
+    updates = spark.read.parquet(os.path.join(out, "updates"))
+    assert updates.where("rank < 1 OR rank > 10").count() == 0
