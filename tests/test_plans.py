@@ -11,7 +11,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 BATCH_JOBS = [
     "top_spenders", "bottom_spenders", "user_window_spend", "global_window_spend", "city_spend_per_window",
     "window_leaderboard_full", "window_spend_rollup", "running_spend_per_user", "watermark_trace_orders",
-    "late_orders", "topn_hash_state", "approx_distinct_users_per_window", "approx_price_quantiles_per_window",
+    "late_orders", "late_orders_per_window", "topn_hash_state", "approx_distinct_users_per_window", "approx_price_quantiles_per_window",
     "redelivered_orders", "parse_order_json", "order_quarantine", "format_orders", "consume_topic", "title_counts",
     "tokenize_lower", "tokenize_cased", "word_count_sql", "word_count_lower", "word_count_running", "split_routes",
     "select_route", "parity_join", "parity_pair_counts", "format_items", "map_key_value", "parse_keyed_lines",
