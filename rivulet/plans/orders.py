@@ -10,7 +10,7 @@ summation order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.orders import money, money_to_double, quarantine_reason, with_order_fields
@@ -20,7 +20,7 @@ from rivulet.operators.prefix import chunk_of, quantile_bounds, running
 from rivulet.operators.ranking import ordered_list, top_n
 from rivulet.operators.watermark import window_is_late, with_watermark_ms
 from rivulet.operators.windows import END, START, assign_sliding, sliding_aggregate, window_starts
-from rivulet.schemas import ORDER_COLUMNS, RANKED_COLUMNS
+from rivulet.schemas import ORDER_COLUMNS
 
 WINDOW_MS = 600_000
 SLIDE_MS = 20_000

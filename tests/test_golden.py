@@ -7,7 +7,6 @@ import json
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from rivulet.plans import items, keyed, kv, orders, words
 from rivulet.schemas import BROKER_SCHEMA, ITEM_EVENT_SCHEMA, KV_WRITE_SCHEMA, LINE_SCHEMA

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rivulet import jobs
 from rivulet.plans import keyed as keyed_plans
-from rivulet.plans import orders as order_plans
 from rivulet.sources.tables import read_table, table_path
 from tests.conftest import assert_same_rows
 from tests.test_render import jvm_double_text
