@@ -18,10 +18,10 @@ def with_time_header(records: DataFrame, time_col: str = "emitted_at") -> DataFr
 
 
 def title_stream(spark: SparkSession, title_messages: DataFrame, seed: int = 0, topic: str = "book-titles",
-                 rows_per_second: float = 0.5, time_header: bool = False) -> DataFrame:
-    """An unbounded stream of records to publish, one per tick."""
+                 rows_per_second: float = 0.5, time_header: bool = False, batch_seconds: float = 5.0) -> DataFrame:
+    """An unbounded stream of records to publish, one per tick, for a trigger every ``batch_seconds``."""
     vocab, size = indexed_vocabulary(title_vocabulary(title_messages), "title")
-    ticks = rate_ticks(spark, rows_per_second, "tick")
+    ticks = rate_ticks(spark, rows_per_second, "tick", batch_seconds)
     records = titles_from(ticks, vocab, size, seed, topic, keep=("emitted_at",))
     return with_time_header(records) if time_header else records.drop("emitted_at")
 

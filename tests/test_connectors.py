@@ -37,3 +37,4 @@ def test_time_header(spark):
     df = spark.createDataFrame([(0, t, None, bytearray(b"x"))], "tick long, emitted_at timestamp, key binary, value binary")
     header = with_time_header(df).first().headers[0]
     assert header.key == "event_time_ms" and bytes(header.value).decode() == "1748822401500"
+
