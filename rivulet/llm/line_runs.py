@@ -28,6 +28,11 @@ def _run_names(lines: Column, length: int) -> Column:
     return names
 
 
+def _once(**values: Column) -> Column:
+    """Columns that are computed once per row, also where functions over arrays use them for each element."""
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
+
+
 def delete_repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     """``documents`` with ``text`` less the later copies of repeated runs of at least ``min_lines`` lines.
 
@@ -39,29 +44,31 @@ def delete_repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     Documents with a null id or text are returned unchanged.  Rows that repeat a
     doc_id count as one place: a run is not a later copy of itself in them.
     """
-    named = documents.drop("n_lines", "n_removed")
-    lines = F.split("text", "\n", -1)
+    named, lines = documents.drop("n_lines", "n_removed"), F.split("text", "\n", -1)
+    columns = named.columns
     filled = F.expr("filter(transform(split(text, '\\n', -1), (line, i) -> struct(i as at, line as line)), x -> x.line rlike '\\\\S')")
-    rows = named.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), filled.alias("filled"))
-    rows = rows.where(F.size("filled") >= min_lines)
-    names = rows.select("doc_id", "text_key", F.posexplode(_run_names(F.col("filled.line"), min_lines)).alias("start", "name"))
-    names = stored(names, "runs")
-    first = names.groupBy("name").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
-    later = names.join(first.where("first != last"), "name").where(F.struct("doc_id", "start") > F.col("first"))
-    starts = stored(later.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("start")).alias("starts")), "copies")
+    rows = named.where("doc_id is not null and text is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_key"), _once(at=filled["at"], line=filled["line"]))
+    runs = F.transform(
+        _run_names(F.col("line"), min_lines),
+        lambda name, i: F.struct(name.alias("name"), F.slice("at", i + 1, F.lit(min_lines)).alias("places")))
+    names = stored(rows.where(F.size("at") >= min_lines).select("doc_id", "text_key", F.inline(runs)), "runs")
+
+    place = F.struct("doc_id", F.col("places")[0].alias("start"))
+    first = names.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    later = names.join(first.select("name", "first"), "name").where(place > F.col("first"))
+    gone = later.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("_places"))
+    gone = stored(gone, "copies")
 
-    starts = starts.withColumnsRenamed({"doc_id": "_id", "text_key": "_key", "starts": "_starts"})
-    joined = named.join(starts, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    covered = F.expr(f"array_distinct(flatten(transform(_starts, s -> sequence(s, s + {min_lines - 1}))))")
-    places = F.expr("transform(_covered, i -> _filled[i].at)")
+    joined = named.join(gone, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
     bounds = F.expr("transform(_places, (at, i) -> struct(if(i = 0, 0, _places[i - 1] + 1) as low, at as high))")
     kept = F.expr(
         "concat(flatten(transform(_bounds, b -> slice(_lines, b.low + 1, b.high - b.low))), "
         "slice(_lines, element_at(_places, -1) + 2, size(_lines)))")
-    changed = joined.where("_starts is not null").withColumns({"_lines": lines, "_filled": filled, "_covered": covered})
-    changed = changed.withColumn("_places", places).withColumn("_bounds", bounds)
-    n_lines, columns = F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"), named.columns
-    same = joined.where("_starts is null").select(*columns, n_lines, F.lit(0).cast("long").alias("n_removed"))
+    same = joined.where("_places is null").select(
+        *columns, F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_removed"))
+    changed = joined.where("_places is not null").select(*columns, "_places", _once(_lines=lines, _bounds=bounds))
     return same.union(changed.select(
-        *[F.array_join(kept, "\n").alias("text") if c == "text" else c for c in columns], n_lines,
-        F.size("_places").cast("long").alias("n_removed")))
+        *[F.array_join(kept, "\n").alias("text") if c == "text" else c for c in columns],
+        F.size("_lines").cast("long").alias("n_lines"), F.size("_places").cast("long").alias("n_removed")))
