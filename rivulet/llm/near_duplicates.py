@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import components
-from rivulet.llm.tables import stored
+from rivulet.llm.tables import filtered_joins, stored
 from rivulet.llm.words import mixed, shingle_set
 
 #: 30 bands of 7 values: two sets with a similarity of 0.85 miss every band once in 100,000 cases.
@@ -140,6 +140,7 @@ def _confirmed(documents: DataFrame, members: DataFrame, percent: int) -> DataFr
         .select("doc_id", "text_key", "set_key", "family", F.least("block", "other").alias("low"),
                 F.greatest("block", "other").alias("high"))
     )
+    dealt = stored(dealt, "dealt").where("low >= 0")
 
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("set_key")
@@ -173,7 +174,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         .dropDuplicates(["set_key"])
     )
     members = stored(_families(classes).join(classes.drop("bands"), "set_key"), "families")
-    groups = components(_confirmed(documents, members, percent))
+    with filtered_joins(documents.sparkSession):
+        groups = components(_confirmed(documents, members, percent))
     labels = members.select("set_key", "doc_id").join(groups, F.col("set_key") == F.col("node"))
     least = labels.groupBy("component").agg(F.min("doc_id").alias("least"))
     labels = labels.join(least, "component").select("set_key", "least")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.session import run_folder
 
@@ -16,3 +19,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def filtered_joins(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark filter the larger side of a join before its shuffle, whatever that side's size.
+
+    Spark builds the filter, of at most a few megabytes, from a stored smaller side
+    with a condition.  Only queries that run inside the block are affected.
+    """
+    setting = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "0")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
