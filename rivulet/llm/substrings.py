@@ -26,7 +26,7 @@ from rivulet.llm.tables import stored
 from rivulet.llm.words import distinct, sequence_hashes, word_hashes
 
 #: Passages that are streamed through one copy of an automaton.
-READERS = 2_000
+READERS = 250
 
 
 class SuffixAutomaton:
