@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus sign and decimal digits, nothing else.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 # A JSON number: optional minus, digits, optional fraction and exponent.
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def parse_long(text: Column) -> Column:

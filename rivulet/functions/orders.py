@@ -44,7 +44,7 @@ def order_struct(text: Column) -> Column:
     return F.from_json(
         text,
         ORDER_JSON_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"},
     )
 
 

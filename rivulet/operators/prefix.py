@@ -104,11 +104,15 @@ def running(
     else:
         chunked = df.withColumn(CHUNK, chunk)
 
-    keys = [*partition_cols, CHUNK]
+    # Structs compare equal where both hold nulls, so rows with a null key are a group too.
+    group = ["_group"] if partition_cols else []
+    if partition_cols:
+        chunked = chunked.withColumn("_group", F.struct(*partition_cols))
+    keys = [*group, CHUNK]
     totals = chunked.groupBy(*keys).agg(
         *[_AGGS[kind](col).alias(name) for name, (kind, col) in aggs.items()]
     )
-    before = Window.partitionBy(*partition_cols).orderBy(CHUNK).rowsBetween(
+    before = Window.partitionBy(*group).orderBy(CHUNK).rowsBetween(
         Window.unboundedPreceding, -1
     )
     carry = totals.select(
@@ -133,7 +137,7 @@ def running(
         else:
             value = F.least(carried, local)
         out = out.withColumn(name, value)
-    return out.drop(CHUNK, *[f"_carry_{name}" for name in aggs])
+    return out.drop(CHUNK, *group, *[f"_carry_{name}" for name in aggs])
 
 
 def dense_index(df: DataFrame, order_cols: Sequence[str], name: str = "idx", n_chunks: int | None = None) -> DataFrame:

@@ -13,9 +13,9 @@ from rivulet.operators.prefix import quantile_bounds, running, with_chunk_of
 
 def _rows(n=400, seed=7):
     rnd = random.Random(seed)
-    # One hot key holds about a third of the rows; values include negatives and nulls.
+    # One hot key holds about a third of the rows; keys and values include nulls.
     return [
-        (i, "hot" if rnd.random() < 0.34 else f"k{rnd.randint(0, 9)}", rnd.choice([None, rnd.randint(-50, 50)]))
+        (i, "hot" if rnd.random() < 0.34 else rnd.choice([None, f"k{rnd.randint(0, 9)}"]), rnd.choice([None, rnd.randint(-50, 50)]))
         for i in range(n)
     ]
 
