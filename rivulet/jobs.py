@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
-Every job reads whole tables (``<root>/<name>.parquet``) and returns a lazy
-DataFrame; nothing is collected.  Streaming jobs live in
-:mod:`rivulet.streaming` and are listed there.
+Every job reads whole tables (``<root>/<name>.parquet``) and returns a DataFrame.
+Most are lazy; jobs with running values first find the bounds of their chunks, and
+streaming jobs run to the end of their input.
 """
 
 from __future__ import annotations
