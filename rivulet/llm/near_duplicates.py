@@ -124,8 +124,10 @@ def _families(classes: DataFrame) -> DataFrame:
     """``(set_key, family)`` of classes that share a bucket with another, directly or through others."""
     keyed = classes.select("set_key", F.explode("bands").alias("bucket"))
     heads = keyed.groupBy("bucket").agg(F.min("set_key").alias("head"), F.max("set_key").alias("last"))
-    links = keyed.join(heads.where("head < last").select("bucket", "head"), "bucket").where("set_key != head")
-    found = components(links.select(F.col("set_key").alias("a"), F.col("head").alias("b")))
+    heads = stored(heads.where("head < last"), "buckets").where("head < last").select("bucket", "head")
+    links = keyed.join(heads, "bucket").where("set_key != head")
+    with filtered_joins(classes.sparkSession):
+        found = components(links.select(F.col("set_key").alias("a"), F.col("head").alias("b")))
     return found.select(F.col("node").alias("set_key"), F.col("component").alias("family"))
 
 
@@ -171,7 +173,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     first = rows.where("doc_id is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
     classes = (
         first.select("set_key", "row.*").join(rows, ["set_key", "doc_id", "text_key"])
-        .dropDuplicates(["set_key"])
+        .dropDuplicates(["set_key", "doc_id", "text_key"])
     )
     members = stored(_families(classes).join(classes.drop("bands"), "set_key"), "families")
     with filtered_joins(documents.sparkSession):
