@@ -62,6 +62,9 @@ def sliding_aggregate(
 
     if size_ms % slide_ms == 0:
         panes = df.groupBy(floor_to(F.col(ms_col), slide_ms).alias("_pane"), *group_cols).agg(*pane_aggs)
+        if group_cols:
+            # Panes of a group meet before they are copied, so that the copies need no shuffle.
+            panes = panes.repartition(*group_cols)
         fanned = panes.withColumn(START, F.explode(window_starts(F.col("_pane"), size_ms, slide_ms)))
     else:
         fanned = df.withColumn(START, F.explode(window_starts(F.col(ms_col), size_ms, slide_ms))).select(

@@ -3,9 +3,9 @@
 Input is a topic dump with the broker schema (``key``, ``value``, ``topic``,
 ``partition``, ``offset``, ``timestamp``, ``timestampType``).  Arrival order is
 ``(arrival_ms, partition, offset)``.  Windows are 600 s long and slide by 20 s
-on the order's own event time unless told otherwise.  Money is summed exactly
-(as whole micro-units) and turned into DOUBLE at the end, so ranks do not depend on
-summation order.
+on the order's own event time unless told otherwise.  Money is summed as exact
+decimals and turned into DOUBLE at the end, so ranks do not depend on summation
+order.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.orders import money, money_to_double, quarantine_reason, with_order_fields
+from rivulet.functions.orders import by_money, money_sums, money_total, quarantine_reason, with_money, with_order_fields
 from rivulet.functions.timecols import floor_to
 from rivulet.functions.render import double_text, render_order
 from rivulet.operators.prefix import chunk_of, quantile_bounds, running
@@ -66,13 +66,8 @@ def order_quarantine(messages: DataFrame) -> DataFrame:
 
 
 def valid_orders(messages: DataFrame) -> DataFrame:
-    """Valid orders with ``amount``, the price in exact whole money units."""
-    return (
-        parse_order_json(messages)
-        .where(F.col("valid"))
-        .drop("valid")
-        .withColumn("amount", money(F.col("price")))
-    )
+    """Valid orders with the price as summable money."""
+    return with_money(parse_order_json(messages).where(F.col("valid")).drop("valid"))
 
 
 def format_orders(messages: DataFrame) -> DataFrame:
@@ -93,23 +88,22 @@ def user_window_totals(
     slide_ms: int = SLIDE_MS,
     with_first: bool = False,
 ) -> DataFrame:
-    """Per window and user: ``amount`` (exact), ``n_orders`` and optionally the
+    """Per window and user: summed money, ``n_orders`` and optionally the
     item, city and event time of the user's first-arriving order."""
     firsts = {"item_id": F.col("item_id"), "city": F.col("city"), "ts_ms": F.col("ts_ms")} if with_first else None
     return sliding_aggregate(
         orders, time_col, ["user_id"], size_ms, slide_ms,
-        sums={"amount": F.col("amount"), "n_orders": F.lit(1).cast("bigint")},
+        sums=money_sums() | {"n_orders": F.lit(1).cast("bigint")},
         firsts=firsts, first_order=arrival_key(),
     )
 
 
 def rank_spenders(totals: DataFrame, n: int = TOP_N, highest: bool = True) -> DataFrame:
     """Ten highest (or lowest) user totals per window; ties to the lower user id."""
-    order = [F.col("amount").desc() if highest else F.col("amount").asc(), F.col("user_id").asc()]
-    ranked = top_n(totals, [START], order, n)
+    ranked = top_n(totals, [START], by_money(highest), n)
     return ranked.select(
         START, END, F.col("rank").cast("int").alias("rank"), "user_id",
-        money_to_double(F.col("amount")).alias("total"), "n_orders",
+        money_total().alias("total"), "n_orders",
     )
 
 
@@ -129,7 +123,7 @@ def bottom_spenders(messages: DataFrame, n: int = TOP_N, size_ms: int = WINDOW_M
 def processing_time_spend(messages: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Per-user totals in sliding windows over the broker arrival time."""
     totals = user_window_totals(valid_orders(messages), "arrival_ms", size_ms, slide_ms)
-    return totals.select(START, END, "user_id", money_to_double(F.col("amount")).alias("total"), "n_orders")
+    return totals.select(START, END, "user_id", money_total().alias("total"), "n_orders")
 
 
 def top_spenders_processing_time(messages: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -140,7 +134,7 @@ def user_window_spend(messages: DataFrame, size_ms: int = WINDOW_MS, slide_ms: i
     """Per user and window: the reduced order (summed price, first order's other fields)."""
     totals = user_window_totals(valid_orders(messages), "ts_ms", size_ms, slide_ms, with_first=True)
     return totals.select(
-        START, END, "user_id", money_to_double(F.col("amount")).alias("total"), "n_orders", "item_id", "city", "ts_ms"
+        START, END, "user_id", money_total().alias("total"), "n_orders", "item_id", "city", "ts_ms"
     )
 
 
@@ -148,12 +142,12 @@ def global_window_spend(messages: DataFrame, size_ms: int = WINDOW_MS, slide_ms:
     """One reduced record per window over all users (the unkeyed reduce)."""
     agg = sliding_aggregate(
         valid_orders(messages), "ts_ms", [], size_ms, slide_ms,
-        sums={"amount": F.col("amount"), "n_orders": F.lit(1).cast("bigint")},
+        sums=money_sums() | {"n_orders": F.lit(1).cast("bigint")},
         firsts={"user_id": F.col("user_id"), "item_id": F.col("item_id"), "city": F.col("city"), "ts_ms": F.col("ts_ms")},
         first_order=arrival_key(),
     )
     return agg.select(
-        START, END, money_to_double(F.col("amount")).alias("total"), "n_orders", "user_id", "item_id", "city", "ts_ms"
+        START, END, money_total().alias("total"), "n_orders", "user_id", "item_id", "city", "ts_ms"
     )
 
 
@@ -161,21 +155,21 @@ def city_spend_per_window(messages: DataFrame, size_ms: int = WINDOW_MS, slide_m
     """Totals, orders and distinct users per window and city (exact city text)."""
     per_user = sliding_aggregate(
         valid_orders(messages), "ts_ms", ["city", "user_id"], size_ms, slide_ms,
-        sums={"amount": F.col("amount"), "n_orders": F.lit(1).cast("bigint")},
+        sums=money_sums() | {"n_orders": F.lit(1).cast("bigint")},
     )
     agg = per_user.groupBy(START, END, "city").agg(
-        F.sum("amount").alias("amount"), F.sum("n_orders").alias("n_orders"), F.count(F.lit(1)).alias("n_users")
+        *[F.sum(c).alias(name) for name, c in money_sums().items()], F.sum("n_orders").alias("n_orders"), F.count(F.lit(1)).alias("n_users")
     )
-    return agg.select(START, END, "city", money_to_double(F.col("amount")).alias("total"), "n_orders", "n_users")
+    return agg.select(START, END, "city", money_total().alias("total"), "n_orders", "n_users")
 
 
 def window_leaderboard_full(messages: DataFrame) -> DataFrame:
     """Every per-user total of a window as one list, highest first, ties to the lower user."""
     totals = user_window_totals(valid_orders(messages))
     board = ordered_list(
-        totals.withColumn("total", money_to_double(F.col("amount"))),
+        totals.withColumn("total", money_total()),
         [START, END],
-        [-F.col("amount"), F.col("user_id")],
+        [-F.col("huge"), -F.col("amount"), F.col("user_id")],
         ["user_id", "total"],
         "board",
     )
@@ -187,11 +181,12 @@ def window_spend_rollup(messages: DataFrame, tumble_ms: int = SLIDE_MS) -> DataF
     totals = user_window_totals(valid_orders(messages))
     rollup_start = (F.col(END) - 1) - F.pmod(F.col(END) - 1, F.lit(tumble_ms))
     agg = totals.groupBy(rollup_start.alias("rollup_start_ms")).agg(
-        F.count(F.lit(1)).alias("n_users"), F.sum("amount").alias("grand"), F.max("amount").alias("top")
+        F.count(F.lit(1)).alias("n_users"), *[F.sum(c).alias(name) for name, c in money_sums().items()],
+        F.max(F.struct("huge", "amount")).alias("top"),
     )
     return agg.select(
         "rollup_start_ms", (F.col("rollup_start_ms") + tumble_ms).alias("rollup_end_ms"), "n_users",
-        money_to_double(F.col("grand")).alias("grand_total"), money_to_double(F.col("top")).alias("max_total"),
+        money_total().alias("grand_total"), (F.col("top.amount").cast("double") + F.col("top.huge")).alias("max_total"),
     )
 
 
@@ -205,13 +200,13 @@ def running_spend_per_user(messages: DataFrame, n_chunks: int | None = None) ->
     buyer's history is spread over many tasks, each holding a bounded share of
     the data.
     """
-    orders = valid_orders(messages)
+    orders = valid_orders(messages).withColumnsRenamed({"amount": "price_amount", "huge": "price_huge"})
     out = running(
         orders, list(ARRIVAL),
-        {"_spent": ("sum", F.col("amount")), "n_orders": ("sum", F.lit(1).cast("bigint"))},
+        {"amount": ("sum", F.col("price_amount")), "huge": ("sum", F.col("price_huge")), "n_orders": ("sum", F.lit(1).cast("bigint"))},
         partition_cols=["user_id"], chunk=arrival_chunk(messages, n_chunks),
     )
-    return out.select("partition", "offset", "user_id", money_to_double(F.col("_spent")).alias("running_total"), "n_orders")
+    return out.select("partition", "offset", "user_id", money_total().alias("running_total"), "n_orders")
 
 
 # ---------------------------------------------------------------- stream semantics on the stored log
@@ -247,7 +242,9 @@ def order_windows_with_lateness(messages: DataFrame, delay_ms: int = STREAM_DELA
 
 
 def late_orders(messages: DataFrame, delay_ms: int = STREAM_DELAY_MS) -> DataFrame:
-    late = order_windows_with_lateness(messages, delay_ms).where(F.col("late"))
+    # An order ahead of the watermark is late for none of its windows, so it is not copied to them.
+    behind = orders_with_watermark(messages, delay_ms).where("ts_ms <= watermark_ms")
+    late = assign_sliding(behind, "ts_ms", WINDOW_MS, SLIDE_MS).where(window_is_late(F.col(END), F.col("watermark_ms")))
     return late.select("partition", "offset", "user_id", "ts_ms", START, "watermark_ms")
 
 
@@ -277,11 +274,11 @@ def closed_user_window_spend(messages: DataFrame, delay_ms: int = STREAM_DELAY_M
     """
     counted = order_windows_with_lateness(messages, delay_ms, size_ms, slide_ms).where(~F.col("late"))
     totals = counted.groupBy(START, END, "user_id").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_orders"),
+        *[F.sum(c).alias(name) for name, c in money_sums().items()], F.count(F.lit(1)).alias("n_orders"),
         F.min(F.struct(arrival_key().alias("o"), "item_id", "city", "ts_ms")).alias("_first"),
     )
     closed = totals.where(window_is_late(F.col(END), final_watermark(valid_orders(messages), delay_ms).scalar()))
-    return closed.select(START, END, "user_id", "amount", "n_orders",
+    return closed.select(START, END, "user_id", *money_sums(), "n_orders",
                          F.col("_first.item_id").alias("item_id"), F.col("_first.city").alias("city"),
                          F.col("_first.ts_ms").alias("ts_ms"))
 
@@ -293,7 +290,7 @@ def top_spenders_closed(messages: DataFrame, n: int = TOP_N, delay_ms: int = STR
 
 def user_window_spend_closed(messages: DataFrame, delay_ms: int = STREAM_DELAY_MS) -> DataFrame:
     spend = closed_user_window_spend(messages, delay_ms)
-    return spend.select(START, END, "user_id", money_to_double(F.col("amount")).alias("total"), "n_orders",
+    return spend.select(START, END, "user_id", money_total().alias("total"), "n_orders",
                         "item_id", "city", "ts_ms")
 
 
@@ -303,8 +300,8 @@ def user_window_spend_closed(messages: DataFrame, delay_ms: int = STREAM_DELAY_M
 def ranked_reduced_orders(messages: DataFrame, n: int = TOP_N, delay_ms: int = STREAM_DELAY_MS) -> DataFrame:
     """Ranked rows of the closed windows, each with the user's reduced order fields."""
     spend = closed_user_window_spend(messages, delay_ms)
-    ranked = top_n(spend, [START], [F.col("amount").desc(), F.col("user_id").asc()], n)
-    return ranked.withColumn("total", money_to_double(F.col("amount")))
+    ranked = top_n(spend, [START], by_money(), n)
+    return ranked.withColumn("total", money_total())
 
 
 def topn_hash_entries(ranked: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ WITH msgs AS (
          user_id IS NOT NULL AND price IS NOT NULL AND ts_ms IS NOT NULL AS valid
   FROM typed WHERE is_obj
 ), valid_orders AS (
-  SELECT *, CAST(price AS DECIMAL(28,6)) AS amount FROM parsed WHERE valid
+  SELECT *, CAST(price AS DECIMAL(27,12)) AS amount FROM parsed WHERE valid
 )
 """
 

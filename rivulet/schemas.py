@@ -42,14 +42,14 @@ KV_WRITE_SCHEMA = T.StructType(
     ]
 )
 
-# Fields of an order message.  Every field is read as text and cast afterwards,
-# so quoted numbers are accepted and a bad field nulls only itself.
+# Fields of an order message.  Numbers are read as text and cast afterwards, so
+# quoted numbers are accepted and a bad field nulls only itself.  The city keeps
+# its JSON type, as only text counts.  ``end`` marks the element after the order.
 ORDER_FIELDS = ("userId", "itemId", "citeName", "price", "timeStamp")
-CORRUPT_FIELD = "_corrupt"
-ORDER_JSON_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in ORDER_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
+ORDER_JSON_SCHEMA = T.ArrayType(T.StructType(
+    [T.StructField(name, T.VariantType() if name == "citeName" else T.StringType()) for name in ORDER_FIELDS]
+    + [T.StructField("end", T.StringType())]
+))
 
 # Parsed order record, one row per message that is a JSON object.
 ORDER_COLUMNS = (

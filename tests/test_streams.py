@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 import pytest
 
@@ -12,6 +13,7 @@ from rivulet.plans import items as item_plans
 from rivulet.plans import keyed as keyed_plans
 from rivulet.plans import orders as order_plans
 from rivulet.plans import words as word_plans
+from rivulet.schemas import BROKER_SCHEMA
 from rivulet.sources.tables import read_table
 from rivulet.streaming import items as stream_items
 from rivulet.streaming import keyed as stream_keyed
@@ -109,3 +111,18 @@ def test_live_leaderboard_state_keeps_only_open_windows(spark, order_pieces):
     assert board.select("window_start_ms").distinct().count() <= 31
     updates = spark.read.parquet(os.path.join(out, "updates"))
     assert updates.where("rank < 1 OR rank > 10").count() == 0
+
+
+def test_live_leaderboard_ranks_a_late_order_with_the_earlier_ones(spark):
+    """The orders are made up for the test; the third batch holds only late ones, of user 4."""
+    orders = [(1, 100, 0), (2, 90, 0), (3, 80, 0), *[(9, 1, 900_000)] * 3, *[(4, 1, 0)] * 3, *[(9, 1, 2_000_000)] * 3]
+    rows = [(None, f'{{"userId": {user}, "price": {price}, "timeStamp": {ms}}}'.encode(), "orders", 0, i,
+             datetime(2025, 6, 2, 0, 0, i), 0) for i, (user, price, ms) in enumerate(orders)]
+    whole = os.path.join(tempfile.mkdtemp(prefix="rivulet-orders-"), "orders")
+    spark.createDataFrame(rows, BROKER_SCHEMA).coalesce(1).write.parquet(whole)
+    pieces, _ = split_table(whole, ARRIVAL_SORT, 4)
+    out = tempfile.mkdtemp(prefix="rivulet-out-")
+    stream_orders.run_live_leaderboard(spark, out, replay_path=pieces, max_files_per_trigger=1)
+    updates = spark.read.parquet(os.path.join(out, "updates"))
+    found = updates.where("batch_id = 2 and window_start_ms = 0").orderBy("rank").select("user_id", "total").collect()
+    assert [tuple(row) for row in found] == [(1, 100.0), (2, 90.0), (3, 80.0), (4, 3.0)]
