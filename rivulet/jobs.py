@@ -145,6 +145,11 @@ def title_counts(spark: SparkSession, root: str) -> DataFrame:
     return topic_plans.title_counts(_read(spark, root, "title_messages"))
 
 
+def title_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly chart of book titles by number of messages, with each title's rank in the hour before."""
+    return topic_plans.title_chart(_read(spark, root, "title_messages"))
+
+
 # ---------------------------------------------------------------- words
 
 
@@ -259,7 +264,7 @@ def watermark_trace_keyed(spark: SparkSession, root: str) -> DataFrame:
 
 def kv_upsert_state(spark: SparkSession, root: str) -> DataFrame:
     """Final key-value contents after all writes, replays included: the greatest write id per exact key wins."""
-    return kv_plans.kv_upsert_state(_read(spark, root, "kv_writes"))
+    return kv_plans.last_write_per_key(_read(spark, root, "kv_writes"))
 
 
 def kv_load(spark: SparkSession, root: str) -> DataFrame:
@@ -285,8 +290,24 @@ def publish_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kv_custom_writer(spark: SparkSession, root: str) -> DataFrame:
-    """Contents the lifecycle writer leaves in the store: the resolved last write per key."""
-    return kv_plans.kv_upsert_state(_read(spark, root, "kv_writes"))
+    """The last write of each key, put into a store by the reconnecting writer and read back."""
+    from rivulet.session import run_folder
+    from rivulet.sinks.folder_store import FolderStore
+    from rivulet.sinks.kv import write_pairs
+
+    last = kv_plans.last_write_per_key(_read(spark, root, "kv_writes"))
+    store = FolderStore(run_folder(spark, "kv_custom_writer"))
+    write_pairs(last, store)
+    return store.contents(spark).join(last.select("key", "write_id"), "key")
+
+
+def kv_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Loads all writes into a store and reports per batch what was replayed, rejected, written and is still current."""
+    from rivulet.session import run_folder
+    from rivulet.sinks.folder_store import FolderStore
+
+    out = run_folder(spark, "kv_load_report")
+    return kv_plans.load_writes(_read(spark, root, "kv_writes"), FolderStore(f"{out}/store"), f"{out}/rejected")
 
 
 # ---------------------------------------------------------------- streaming jobs over replayed tables
@@ -377,3 +398,33 @@ def parity_join_stream(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "parity_join_stream")
     stream_items.run_parity_join_stream(spark, out, replay_path=_replay(spark, root, "item_events"))
     return stream_items.pairs_output(spark, out)
+
+
+def land_socket_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Text lines landed from a stream without numbers, numbered in arrival order."""
+    from rivulet.session import run_folder
+    from rivulet.streaming import lines as stream_lines
+
+    out = run_folder(spark, "land_socket_lines")
+    stream_lines.run_land_lines(spark, out, replay_path=_replay(spark, root, "text_lines"))
+    return stream_lines.landed_lines(spark, out)
+
+
+def item_stream(spark: SparkSession, root: str) -> DataFrame:
+    """As many streamed random items as the item table has rows, with the time each is due at one per second."""
+    from rivulet.session import run_folder
+    from rivulet.streaming import items as stream_items
+
+    out = run_folder(spark, "item_stream")
+    return stream_items.first_items(spark, out, _read(spark, root, "item_events").count())
+
+
+def enrich_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events read as a stream and joined to their customer's name, segment and nation."""
+    from rivulet.session import run_folder
+    from rivulet.streaming import events as stream_events
+
+    out = run_folder(spark, "enrich_events")
+    stream_events.run_enrich_events(
+        spark, out, _replay(spark, root, "events"), _read(spark, root, "customer"), _read(spark, root, "nation"))
+    return spark.read.parquet(f"{out}/events")

@@ -1 +1 @@
-"""Relational building blocks: running aggregates, windows, ranking, lateness, sketches."""
+"""Relational building blocks: running aggregates, windows, ranking, lateness."""

@@ -6,8 +6,7 @@ aggregated on its own, the chunk totals (a table of one row per key and chunk)
 are turned into carry-in values with a small window, and every row finishes
 its running value inside its own chunk.  A hot key is spread over many chunks.
 
-Chunks are either given as a column that never decreases along the order (for
-example ``line_no // 100000``) or cut at approximate quantiles of the leading
+Chunks are either given as a column that never decreases along the order or cut at approximate quantiles of the leading
 order column, so chunks hold similar numbers of rows.  The chunk of a row must
 be a pure function of the row: every branch of the plan has to agree on it.
 """
@@ -24,56 +23,37 @@ CHUNK = "_chunk"
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def _default_chunks(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+#: Chunks per shuffle partition, so that hashing leaves no task without any.
+CHUNKS_PER_PARTITION = 4
 
 
-def quantile_bounds(df: DataFrame, col: str, n_chunks: int | None = None, relative_error: float = 0.001) -> list[float]:
-    """At most ``n_chunks - 1`` sorted, distinct approximate quantiles of ``col``."""
-    n = n_chunks or _default_chunks(df)
-    probs = [i / n for i in range(1, n)]
-    return sorted(set(df.stat.approxQuantile(col, probs, relative_error))) if probs else []
-
-
-# Up to this many boundaries the lookup is a balanced CASE tree (code-generated);
-# beyond it, a binary search in an array literal keeps the expression small.
-_TREE_LIMIT = 512
+def quantile_bounds(df: DataFrame, col: str, n_chunks: int | None = None) -> list[float]:
+    """At most ``n_chunks - 1`` sorted, distinct approximate quantiles of ``col``.
 
-
-def _tree(x: Column, bounds: Sequence[float], lo: int, hi: int) -> Column:
-    """Count of bounds at or below ``x``, known to lie in ``[lo, hi]``."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(x >= F.lit(bounds[mid - 1]), _tree(x, bounds, mid, hi)).otherwise(_tree(x, bounds, lo, mid - 1))
+    The number of chunks follows the cluster's shuffle partitions, not the rows.
+    The error of a quantile is a quarter of a chunk.
+    """
+    n = n_chunks or CHUNKS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probs = [i / n for i in range(1, n)]
+    return sorted(set(df.stat.approxQuantile(col, probs, 1 / (4 * n)))) if probs else []
 
 
 def chunk_of(value: Column, bounds: Sequence[float]) -> Column:
     """How many ``bounds`` (sorted) are at or below ``value``.
 
-    Each row does ``log2(len(bounds))`` comparisons, so the cost does not grow
-    with the number of chunks.
+    A binary search in an array literal: each row does ``log2(len(bounds))``
+    comparisons, and the expression stays small however many chunks there are.
     """
     if not bounds:
         return F.lit(0)
     x = value.cast("double")
-    if len(bounds) <= _TREE_LIMIT:
-        return _tree(x, list(bounds), 0, len(bounds))
-    size = 1
-    while size <= len(bounds):
-        size *= 2
-    padded = list(bounds) + [float("inf")] * (size - len(bounds))
-    arr = F.array(*[F.lit(b) for b in padded])
-    steps = []
-    step = size // 2
-    while step >= 1:
-        steps.append(step)
-        step //= 2
+    size = 1 << len(bounds).bit_length()
+    padded = F.array(*[F.lit(float(b)) for b in [*bounds, *[float("inf")] * (size - len(bounds))]])
+    steps = [size >> i for i in range(1, size.bit_length())]
     return F.aggregate(
         F.array(*[F.lit(s) for s in steps]),
         F.lit(0),
-        lambda idx, s: F.when(F.element_at(arr, idx + s) <= x, idx + s).otherwise(idx),
+        lambda found, step: F.when(F.element_at(padded, found + step) <= x, found + step).otherwise(found),
     )
 
 
@@ -140,7 +120,7 @@ def running(
     return out.drop(CHUNK, *group, *[f"_carry_{name}" for name in aggs])
 
 
-def dense_index(df: DataFrame, order_cols: Sequence[str], name: str = "idx", n_chunks: int | None = None) -> DataFrame:
+def dense_index(df: DataFrame, order_cols: Sequence[str], name: str = "idx", chunk: Column | None = None) -> DataFrame:
     """Number the rows 0, 1, 2, ... in ``order_cols`` order (a total order)."""
-    out = running(df, order_cols, {name: ("sum", F.lit(1))}, n_chunks=n_chunks)
+    out = running(df, order_cols, {name: ("sum", F.lit(1).cast("bigint"))}, chunk=chunk)
     return out.withColumn(name, F.col(name) - 1)

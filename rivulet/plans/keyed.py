@@ -8,18 +8,17 @@ that watermark; a line behind the watermark whose window is still open counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.keyed import key_field, parsed_millis, reject_reason
 from rivulet.functions.timecols import floor_to, millis_to_timestamp
+from rivulet.operators.prefix import chunk_of, quantile_bounds
 from rivulet.operators.watermark import window_is_late, with_watermark_ms
 from rivulet.operators.windows import END, START, assign_tumbling
 
 WINDOW_MS = 5_000
 DELAY_MS = 5_000
-# Lines per chunk of the running watermark; line numbers are unique.
-CHUNK_LINES = 100_000
 
 
 def parse_keyed_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -49,21 +48,22 @@ def keyed_line_rejects(lines: DataFrame) -> DataFrame:
     return rejected.where(F.col("reason").isNotNull()).select("line_no", "value", "reason")
 
 
-def _chunk():
-    return F.floor(F.col("line_no") / F.lit(CHUNK_LINES))
+def _chunk(lines: DataFrame) -> Column:
+    """Chunks of the running watermark, cut at quantiles of the raw line numbers."""
+    return chunk_of(F.col("line_no"), quantile_bounds(lines, "line_no"))
 
 
 def watermark_trace_keyed(lines: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """Each accepted line's event time and the watermark after it."""
     parsed = parse_keyed_lines(lines)
-    traced = with_watermark_ms(parsed, ["line_no"], "ts_ms", delay_ms, after=True, chunk=_chunk())
+    traced = with_watermark_ms(parsed, ["line_no"], "ts_ms", delay_ms, after=True, chunk=_chunk(lines))
     return traced.select("line_no", "key", "ts_ms", "watermark_ms")
 
 
 def classify_lines(lines: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> DataFrame:
     """Accepted lines with their window, the watermark before them and ``late``."""
     parsed = parse_keyed_lines(lines)
-    marked = with_watermark_ms(parsed, ["line_no"], "ts_ms", delay_ms, chunk=_chunk())
+    marked = with_watermark_ms(parsed, ["line_no"], "ts_ms", delay_ms, chunk=_chunk(lines))
     windowed = assign_tumbling(marked, "ts_ms", size_ms)
     return windowed.withColumn("late", window_is_late(F.col(END), F.col("watermark_ms")))
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.orders import arrival_ms, utf8_text
+from rivulet.functions.timecols import floor_to
 
 
 def consume_topic(messages: DataFrame) -> DataFrame:
@@ -48,3 +49,16 @@ def redelivered_orders(messages: DataFrame) -> DataFrame:
         F.col("m.partition").alias("partition"), F.col("m.offset").alias("offset"),
         F.col("f.first.partition").alias("first_partition"), F.col("f.first.offset").alias("first_offset"),
     )
+
+
+def title_chart(messages: DataFrame, hour_ms: int = 3_600_000) -> DataFrame:
+    """Titles of each hour ranked by how often they were published, with their rank in the hour before."""
+    text = F.col("value").cast("string")
+    readable = messages.where(F.col("value").isNotNull() & F.is_valid_utf8(text))
+    hour = floor_to(arrival_ms(F.col("timestamp")), hour_ms).alias("hour_start_ms")
+    titles = readable.groupBy(hour, F.rtrim(text).alias("title")).agg(F.count(F.lit(1)).alias("n_messages"))
+    order = Window.partitionBy("hour_start_ms").orderBy(F.col("n_messages").desc(), F.col("title").asc())
+    ranked = titles.withColumn("rank", F.row_number().over(order).cast("int"))
+    before = ranked.select((F.col("hour_start_ms") + hour_ms).alias("hour_start_ms"), "title", F.col("rank").alias("previous_rank"))
+    return ranked.join(before, ["hour_start_ms", "title"], "left").select(
+        "hour_start_ms", "rank", "title", "n_messages", "previous_rank")

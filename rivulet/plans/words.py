@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import lower_words, split_tokens
-from rivulet.operators.prefix import running
-from rivulet.operators.sketches import heavy_hitter_candidates, heavy_hitter_estimates
+from rivulet.operators.prefix import chunk_of, quantile_bounds, running
 
 TOKEN_VIEW = "line_tokens"
 
@@ -42,16 +43,16 @@ def word_count_lower(lines: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def word_count_running(lines: DataFrame, chunk_lines: int = 50_000) -> DataFrame:
+def word_count_running(lines: DataFrame) -> DataFrame:
     """For every word occurrence, how often the word occurred so far.
 
-    Occurrences are ordered by (line_no, position).  Lines are cut into chunks
-    of ``chunk_lines`` so a very frequent word is counted by many tasks.
+    Occurrences are ordered by (line_no, position).  Lines are cut into chunks,
+    so a very frequent word is counted by many tasks.
     """
     tokens = tokenize_lower(lines)
     out = running(
         tokens, ["line_no", "position"], {"count": ("sum", F.lit(1).cast("bigint"))},
-        partition_cols=["word"], chunk=F.floor(F.col("line_no") / F.lit(chunk_lines)),
+        partition_cols=["word"], chunk=chunk_of(F.col("line_no"), quantile_bounds(lines, "line_no")),
     )
     return out.select("line_no", "position", "word", "count")
 
@@ -60,12 +61,16 @@ def approx_top_words(lines: DataFrame, k: int = 100, epsilon: float = 0.001) ->
     """Approximately the ``k`` most frequent lower-cased words, with over-estimated counts.
 
     Each estimate is at least the exact count and at most ``epsilon * N`` above
-    it, N being the number of word occurrences.  Only per-partition heavy
-    hitters leave their task, so the shuffle does not grow with the vocabulary.
+    it, N being the number of word occurrences.  Each task leaves one sketch of
+    fixed size, so the shuffle does not grow with the vocabulary.
     """
+    # A sketch that tracks m words is off by at most 2.625 / m of all occurrences; half of epsilon is
+    # allowed here, as the sketch also leaves out words that are rarer than twice its error.
+    tracked = max(k, ceil(2 * 2.625 / epsilon))
     tokens = lines.select(F.explode(lower_words(F.col("value"))).alias("word"))
-    candidates = heavy_hitter_candidates(tokens, "word", epsilon)
-    estimates = heavy_hitter_estimates(candidates)
-    top = estimates.orderBy(F.col("estimate").desc(), F.col("item").asc()).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("estimate").desc(), F.col("item").asc())))
-    return ranked.select(F.col("rank").cast("int").alias("rank"), F.col("item").alias("word"), F.col("estimate").alias("est_count"))
+    found = tokens.agg(F.expr(f"approx_top_k(word, {tracked}, {tracked})").alias("found")).select(F.inline("found"))
+    ranking = F.col("count").desc(), F.col("item").asc()
+    top = found.orderBy(*ranking).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*ranking)).cast("int").alias("rank"), F.col("item").alias("word"),
+        F.col("count").alias("est_count"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.plans.items import select_route
 from rivulet.schemas import ITEM_EVENT_SCHEMA
 from rivulet.sources.broker import file_stream
+from rivulet.sources.generators import item_stream, rate_ticks
 from rivulet.streaming.runner import start
 
 PAIR_COLUMNS = ("is_add", "even_seq", "even_id", "even_name", "odd_seq", "odd_id", "odd_name")
@@ -49,3 +50,21 @@ def run_parity_join_stream(
 
 def pairs_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/pairs").select(*PAIR_COLUMNS)
+
+
+def run_item_stream(spark: SparkSession, out_dir: str, rate: float = 1.0, **choices):
+    """Emits random items at ``rate`` per second into ``out_dir/items`` until the returned query is stopped."""
+    items = item_stream(rate_ticks(spark, rate, batch_seconds=max(1.0, 1 / rate)), rate, **choices)
+    writer = items.writeStream.format("parquet").option("path", f"{out_dir.rstrip('/')}/items").option(
+        "checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoint")
+    return start(writer, f"{max(1.0, 1 / rate)} seconds")
+
+
+def first_items(spark: SparkSession, out_dir: str, n: int, rate: float = 1.0, **choices) -> DataFrame:
+    """The first ``n`` items of :func:`run_item_stream`, emitted at once instead of when they are due."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(max(n, 1))).load()
+    items = item_stream(ticks.select(F.col("value").alias("seq")), rate, **choices)
+    writer = items.writeStream.format("parquet").option("path", f"{out_dir.rstrip('/')}/items").option(
+        "checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoint")
+    start(writer, None)
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/items").where(F.col("seq") < n)

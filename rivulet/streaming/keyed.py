@@ -15,19 +15,13 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.windows import END, START, assign_tumbling
 from rivulet.plans.keyed import DELAY_MS, WINDOW_MS, parse_keyed_lines
-from rivulet.sources.lines import replayed_lines, socket_lines
 from rivulet.streaming.exact_windows import ExactWatermarkWindows
+from rivulet.streaming.lines import LineNumbers, line_source
 from rivulet.streaming.runner import start
 
 EARLIEST_COLUMNS = (START, END, "key", "ts_ms", "line_no")
 
 
-def _lines(spark, replay_path, host, port, max_files_per_trigger):
-    if replay_path:
-        return replayed_lines(spark, replay_path, max_files_per_trigger)
-    return socket_lines(spark, host, port)
-
-
 def _earliest(state: DataFrame | None, partial: DataFrame) -> DataFrame:
     rows = partial if state is None else state.unionByName(partial)
     return rows.groupBy(START, END, "key").agg(F.min("m").alias("m"))
@@ -78,8 +72,13 @@ def run_earliest_per_window(
         emit=_EmitEarliest(out_dir),
         on_late=_CountLate(out_dir),
     )
-    source = _lines(spark, replay_path, host, port, max_files_per_trigger)
-    writer = source.writeStream.foreachBatch(processor).option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoint")
+    source = line_source(spark, replay_path, host, port, max_files_per_trigger)
+    numbers = LineNumbers(f"{out_dir.rstrip('/')}/_line_counts")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        processor(numbers(batch, batch_id), batch_id)
+
+    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoint")
     return start(writer, interval)
 
 
@@ -99,8 +98,13 @@ def run_earliest_native(
     size: str = "5 seconds",
     delay: str = "5 seconds",
 ):
-    """Earliest event per key and window with Spark's per-batch watermark (append mode)."""
-    lines = _lines(spark, replay_path, host, port, max_files_per_trigger)
+    """Earliest event per key and window with Spark's per-batch watermark (append mode).
+
+    Lines from a socket have no number here, so ``line_no`` is null for them.
+    """
+    lines = line_source(spark, replay_path, host, port, max_files_per_trigger)
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
     events = parse_keyed_lines(lines)
     agg = (
         events.withWatermark("event_time", delay)

@@ -2,9 +2,10 @@
 
 ``run_word_totals`` keeps one running total per lower-cased word in Spark's
 state store and emits the changed totals each batch (update mode).
-``run_running_counts`` emits a count for every word occurrence: each word's
-state is its total so far, and within a batch occurrences are numbered in
-(line_no, position) order.
+``run_running_counts`` emits a count for every word occurrence: the word's total
+before the batch, kept as a table, plus its place among the batch's occurrences
+in (line_no, position) order.  Each batch rewrites that table, one row per
+distinct word.
 
 Run as a program: ``python -m rivulet.streaming.words [host port] OUT_DIR``;
 the socket is 127.0.0.1:9000 unless exactly two arguments precede OUT_DIR.
@@ -13,22 +14,15 @@ the socket is 127.0.0.1:9000 unless exactly two arguments precede OUT_DIR.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rivulet.plans.words import tokenize_lower
-from rivulet.sources.lines import replayed_lines, socket_address, socket_lines
+from rivulet.plans.words import word_count_lower, word_count_running
+from rivulet.sources.lines import socket_address
+from rivulet.streaming.lines import LineNumbers, line_source
 from rivulet.streaming.runner import start
-
-
-def _lines(spark, replay_path, host, port, max_files_per_trigger):
-    if replay_path:
-        return replayed_lines(spark, replay_path, max_files_per_trigger)
-    return socket_lines(spark, host, port)
+from rivulet.streaming.state import BatchVersions
 
 
 def run_word_totals(
@@ -42,8 +36,7 @@ def run_word_totals(
     max_files_per_trigger: int | None = None,
 ):
     """Running total per word in update mode; each batch's changed totals are appended."""
-    lines = _lines(spark, replay_path, host, port, max_files_per_trigger)
-    totals = tokenize_lower(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    totals = word_count_lower(line_source(spark, replay_path, host, port, max_files_per_trigger))
 
     def append(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/totals/batch_id={batch_id}")
@@ -60,17 +53,6 @@ def final_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
-def _count_occurrences(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = state.get[0] if state.exists else 0
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values(["line_no", "position"], kind="stable")
-    counts = seen + pd.RangeIndex(1, len(batch) + 1)
-    state.update((int(seen + len(batch)),))
-    yield pd.DataFrame(
-        {"line_no": batch["line_no"].values, "position": batch["position"].values, "word": batch["word"].values,
-         "count": counts.values.astype("int64")}
-    )
-
-
 def run_running_counts(
     spark: SparkSession,
     out_dir: str,
@@ -81,19 +63,28 @@ def run_running_counts(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """For every word occurrence, the word's count so far, with totals kept as state."""
-    lines = _lines(spark, replay_path, host, port, max_files_per_trigger)
-    counted = tokenize_lower(lines).groupBy("word").applyInPandasWithState(
-        _count_occurrences,
-        outputStructType="line_no long, position int, word string, count long",
-        stateStructType="seen long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = counted.writeStream.outputMode("append").format("parquet").option(
-        "path", f"{out_dir.rstrip('/')}/counts"
-    ).option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoint")
-    return start(writer, interval)
+    """For every word occurrence, the word's count so far."""
+    folder = out_dir.rstrip("/")
+    numbers = LineNumbers(f"{folder}/_line_counts")
+    totals = BatchVersions(f"{folder}/_totals")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        before = totals.before(spark, batch_id)
+        if before is None:
+            before = spark.createDataFrame([], "word string, seen long")
+        lines = numbers(batch, batch_id).persist()
+        try:
+            counted = word_count_running(lines).join(before, "word", "left")
+            counted.select(
+                "line_no", "position", "word", (F.col("count") + F.coalesce("seen", F.lit(0))).alias("count")
+            ).write.mode("overwrite").parquet(f"{folder}/counts/batch_id={batch_id}")
+            added = word_count_lower(lines).withColumnRenamed("count", "seen")
+            totals.write(before.unionByName(added).groupBy("word").agg(F.sum("seen").alias("seen")), batch_id)
+        finally:
+            lines.unpersist()
+
+    source = line_source(spark, replay_path, host, port, max_files_per_trigger)
+    return start(source.writeStream.foreachBatch(count).option("checkpointLocation", f"{folder}/_checkpoint"), interval)
 
 
 def main(argv: list[str]) -> None:

@@ -148,6 +148,6 @@ def test_last_write_wins_and_replays_change_nothing(spark):
     rows = [(1, 1, T0, "k", "old"), (2, 2, T0, "k", "new"), (2, 2, T0, "k", "new"), (3, 3, T0, "j", None),
             (4, 3, T0, "K", "upper"), (5, 4, T0, "k ", "")]
     df = spark.createDataFrame(rows, KV_WRITE_SCHEMA)
-    state = {r.key: (r.value, r.write_id) for r in kv.kv_upsert_state(df).collect()}
+    state = {r.key: (r.value, r.write_id) for r in kv.last_write_per_key(df).collect()}
     assert state == {"k": ("new", 2), "K": ("upper", 4), "k ": ("", 5)}
-    assert kv.rejected_write_count(df).first().n_rejected == 1
+    assert kv.rejected_writes(df).count() == 1

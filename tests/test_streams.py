@@ -14,9 +14,12 @@ from rivulet.plans import keyed as keyed_plans
 from rivulet.plans import orders as order_plans
 from rivulet.plans import words as word_plans
 from rivulet.schemas import BROKER_SCHEMA
+from rivulet.sources.lines import replayed_values
 from rivulet.sources.tables import read_table
+from rivulet.streaming import events as stream_events
 from rivulet.streaming import items as stream_items
 from rivulet.streaming import keyed as stream_keyed
+from rivulet.streaming import lines as stream_lines
 from rivulet.streaming import orders as stream_orders
 from rivulet.streaming import words as stream_words
 from tests.conftest import assert_same_rows
@@ -106,7 +109,8 @@ def test_live_leaderboard_state_keeps_only_open_windows(spark, order_pieces):
     out = tempfile.mkdtemp(prefix="rivulet-out-")
     stream_orders.run_live_leaderboard(spark, out, replay_path=order_pieces, max_files_per_trigger=1)
     versions = sorted(int(name.split("=")[1]) for name in os.listdir(os.path.join(out, "_board")) if name.startswith("v="))
-    assert versions == list(range(len(versions))) and len(versions) >= 4
+    batches = len([name for name in os.listdir(os.path.join(out, "updates")) if name.startswith("batch_id=")])
+    assert batches >= 4 and versions == [batches - 2, batches - 1]
     board = spark.read.parquet(os.path.join(out, "_board", f"v={versions[-1]}"))
     assert board.select("window_start_ms").distinct().count() <= 31
     updates = spark.read.parquet(os.path.join(out, "updates"))
@@ -126,3 +130,71 @@ def test_live_leaderboard_ranks_a_late_order_with_the_earlier_ones(spark):
     updates = spark.read.parquet(os.path.join(out, "updates"))
     found = updates.where("batch_id = 2 and window_start_ms = 0").orderBy("rank").select("user_id", "total").collect()
     assert [tuple(row) for row in found] == [(1, 100.0), (2, 90.0), (3, 80.0), (4, 3.0)]
+
+
+def _without_numbers(spark, path, host, port, max_files_per_trigger):
+    """Stands in for a socket: lines without numbers."""
+    return replayed_values(spark, path, max_files_per_trigger)
+
+
+def _from_zero(spark, folder, table):
+    """The stored lines, numbered from 0 in order."""
+    lines = read_table(spark, folder, table).select("line_no", "value").orderBy("line_no").collect()
+    return spark.createDataFrame([(i, row.value) for i, row in enumerate(lines)], "line_no long, value string")
+
+
+def test_lines_without_numbers_feed_the_line_jobs(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(stream_words, "line_source", _without_numbers)
+    monkeypatch.setattr(stream_keyed, "line_source", _without_numbers)
+    folder, _ = split_table(os.path.join(odd_dir, "text_lines.parquet"), [("line_no", "ascending")], 3)
+    out = tempfile.mkdtemp(prefix="rivulet-out-")
+    stream_words.run_running_counts(spark, out, replay_path=folder, max_files_per_trigger=1)
+    got = spark.read.parquet(f"{out}/counts").select("line_no", "position", "word", "count")
+    assert_same_rows(_rows(got), _rows(word_plans.word_count_running(_from_zero(spark, odd_dir, "text_lines"))), "words")
+
+    folder, _ = split_table(os.path.join(odd_dir, "keyed_lines.parquet"), [("line_no", "ascending")], 3)
+    out = tempfile.mkdtemp(prefix="rivulet-out-")
+    stream_keyed.run_earliest_per_window(spark, out, replay_path=folder, max_files_per_trigger=1)
+    expected = keyed_plans.closed_earliest_per_window(_from_zero(spark, odd_dir, "keyed_lines"))
+    assert_same_rows(_rows(stream_keyed.earliest_output(spark, out)), _rows(expected.select(*stream_keyed.EARLIEST_COLUMNS)), "keyed")
+
+
+def test_landed_lines_are_numbered_across_a_restart(spark, odd_dir):
+    staging = tempfile.mkdtemp(prefix="rivulet-split-")
+    _, paths = split_table(os.path.join(odd_dir, "text_lines.parquet"), [("line_no", "ascending")], 4, staging)
+    folder, out = tempfile.mkdtemp(prefix="rivulet-lines-"), tempfile.mkdtemp(prefix="rivulet-out-")
+    for part in (paths[:2], paths[2:]):
+        for path in part:
+            shutil.copy2(path, folder)
+        stream_lines.run_land_lines(spark, out, replay_path=folder, max_files_per_trigger=1)
+    assert_same_rows(_rows(stream_lines.landed_lines(spark, out)), _rows(_from_zero(spark, odd_dir, "text_lines")), "landed")
+
+
+def test_lines_dealt_to_partitions_in_turn_keep_their_order(spark):
+    parts = [[f"line {i}" for i in range(p, 11, 3)] for p in range(3)]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(parts, 3).flatMap(lambda p: [(v,) for v in p]), "value string")
+    numbered = stream_lines.number_lines(batch, 5).collect()
+    assert {row.line_no: row.value for row in numbered} == {i + 5: f"line {i}" for i in range(11)}
+
+
+def test_items_are_streamed_with_their_due_times(spark):
+    out = tempfile.mkdtemp(prefix="rivulet-out-")
+    rows = stream_items.first_items(spark, out, 600, rate=4.0, seed=3).orderBy("seq").collect()
+    assert [(row.seq, row.due_ms) for row in rows] == [(i, i * 250) for i in range(600)]
+    counts = [sum(row.name == name for row in rows) for name in ("HAT", "TIE", "SHOE")]
+    assert sum(counts) == 600 and min(counts) > 130 and {row.id for row in rows} <= set(range(100))
+
+
+def test_every_event_is_enriched_once(spark, odd_dir):
+    events, customers, nations = (read_table(spark, odd_dir, name) for name in ("events", "customer", "nation"))
+    folder, _ = split_table(os.path.join(odd_dir, "events.parquet"), [("event_id", "ascending")], 2)
+    out = tempfile.mkdtemp(prefix="rivulet-out-")
+    stream_events.run_enrich_events(spark, out, folder, customers, nations, max_files_per_trigger=1)
+    known = {row.c_custkey: row for row in customers.collect()}
+    names = {row.n_nationkey: row.n_name for row in nations.collect()}
+    expected = []
+    for row in events.collect():
+        customer = known.get(row.user_id)
+        added = (customer.c_name, customer.c_mktsegment, names.get(customer.c_nationkey)) if customer else (None, None, None)
+        expected.append((row.event_id, row.ts, row.user_id, row.event_type, row.value, *added))
+    assert_same_rows(_rows(spark.read.parquet(f"{out}/events")), expected, "events")
