@@ -17,6 +17,7 @@ BATCH_JOBS = [
     "select_route", "parity_join", "parity_pair_counts", "format_items", "map_key_value", "parse_keyed_lines",
     "keyed_line_rejects", "earliest_per_window", "late_keyed_lines", "late_share_per_hour", "window_contents_keyed",
     "keyed_window_counts", "watermark_trace_keyed", "kv_upsert_state", "kv_load",
+    "approx_top_words", "generate_items", "publish_titles", "title_chart",
 ]
 
 
