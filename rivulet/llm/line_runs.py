@@ -33,10 +33,10 @@ def _once(**values: Column) -> Column:
     return F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
 
 
-def delete_repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def delete_repeated_runs(documents: DataFrame, min_lines: int = 1) -> DataFrame:
     """``documents`` with ``text`` less the later copies of repeated runs of at least ``min_lines`` lines.
 
-    All columns stay; ``n_lines`` and ``n_removed`` are added and replace columns
+    A single line that repeats is a run too, whatever its neighbours are.  All columns stay; ``n_lines`` and ``n_removed`` are added and replace columns
     with those names.  Lines are what line feeds separate.  Lines of white space
     alone take no part in runs and stay.  Of equal runs the one with the smallest
     doc_id and then position is first and kept; every line inside a maximal later

@@ -188,12 +188,19 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_line_runs(spark):
     rows = [(2, "a\nb\nc\n\nown", "s"), (1, "x\na\nb\nc", "s"), (3, "b\nc", "s"), (4, "a\ny\nb", "s"), (5, "q\nq\nq\nq", "s"), (6, None, "s"), (7, "", "s"), (None, "a\nb", "s"), (8, "\n\n\n", "s")]
-    out = delete_repeated_runs(table(spark, rows))
+    out = delete_repeated_runs(table(spark, rows), min_lines=2)
     assert {row["doc_id"]: row["text"] for row in out.collect()} == {
         1: "x\na\nb\nc", 2: "\nown", 3: "", 4: "a\ny\nb", 5: "q", 6: None, 7: "", None: "a\nb", 8: "\n\n\n"}
     assert "ArrowEval" not in out._jdf.queryExecution().toString()
 
 
+def test_single_repeated_lines_go(spark):
+    passage = " ".join(prose(20, 60))
+    rows = [(2, f"p\n{passage}\nq", "s"), (1, f"x\n{passage}\ny", "s"), (3, f"{passage}\n\nx\nz\nz", "s"), (None, "x", "s")]
+    out = {row["doc_id"]: (row["text"], row["n_removed"]) for row in delete_repeated_runs(table(spark, rows)).collect()}
+    assert out == {1: (f"x\n{passage}\ny", 0), 2: ("p\nq", 1), 3: ("\nz", 3), None: ("x", 0)}
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
