@@ -39,7 +39,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item and no long part of one, as lines of it may be gone already."""
     return drop_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 

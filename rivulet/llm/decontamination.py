@@ -2,7 +2,8 @@
 
 Every passage of every document is a query to a BM25 index of the items with
 block-max pruning; all items that reach the threshold are then checked for the
-word sequences of their question and answer.
+word sequences of their question and answer.  Texts that lost lines may hold only
+part of an item; that is found by looking up long runs of item words.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from rivulet.llm.words import distinct, sequence_hashes, word_hashes
 PASSAGE = 512
 #: Words of an item's word sequences; shorter items say too little and are never found.
 SHINGLE = 5
+#: Item words in a row that no clean document holds; common phrases are shorter.
+RUN = 13
 #: Share of a part's score against itself from which an item is checked.
 CANDIDATE = 0.5
 #: Characters of items that one broadcast index covers; more items take more passes over the documents.
@@ -33,18 +36,20 @@ class ItemIndex:
     """A bounded number of benchmark items, ready to be searched and checked."""
 
     def __init__(self, items: pd.DataFrame) -> None:
-        self.ids, self.questions, self.answers, parts, self.item_of = [], [], [], [], []
+        self.ids, self.questions, self.answers, parts, self.item_of, runs = [], [], [], [], [], []
         for item_id, question, answer in zip(items["item_id"], items["question"], items["answer"]):
             words, asked = word_hashes(f"{question} {answer}", fold_case=True), len(word_hashes(question))
             shingles = sequence_hashes(words, SHINGLE)
             if not len(shingles):
                 continue
+            runs.append(sequence_hashes(words, RUN))
             self.questions.append(shingles[:max(asked - SHINGLE + 1, 0)])
             self.answers.append(shingles[max(asked - SHINGLE + 1, 0):])
             for start in range(0, len(words), PASSAGE // 2):
                 parts.append(np.unique(words[start:start + PASSAGE // 2], return_counts=True))
                 self.item_of.append(len(self.ids))
             self.ids.append(item_id)
+        self.runs = distinct(np.concatenate(runs)) if runs else np.zeros(0, np.uint64)
         sizes = np.array([len(terms) for terms, _ in parts], np.int64)
         terms = np.concatenate([terms for terms, _ in parts]) if parts else np.zeros(0, np.uint64)
         counts = np.concatenate([counts for _, counts in parts]) if parts else np.zeros(0)
@@ -74,6 +79,14 @@ class ItemIndex:
                 rows.append((self.ids[item], float(score), float(share), *(float(x.mean()) if len(x) else None for x in (asked, answered))))
         return rows
 
+    def holds_run(self, text: str | None) -> bool:
+        """Whether the text holds ``RUN`` consecutive words of an item."""
+        held = sequence_hashes(word_hashes(text, fold_case=True), RUN)
+        if not len(held) or not len(self.runs):
+            return False
+        at = np.minimum(np.searchsorted(self.runs, held), len(self.runs) - 1)
+        return bool((self.runs[at] == held).any())
+
 
 def item_indexes(items: DataFrame) -> list[Broadcast]:
     """Indexes of ``items(item_id, text, ...)``, each over ``INDEX_CHARS`` characters or so, broadcast one by one.
@@ -123,11 +136,15 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame, overlap: float
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, overlap: float = 0.8) -> DataFrame:
-    """``documents`` less the rows in which ``find_benchmark_items`` finds an item; all columns stay as they are."""
+    """``documents`` less the rows that hold a benchmark item or a long part of one; all columns stay as they are.
+
+    A row goes if ``find_benchmark_items`` finds an item in it, or if it holds
+    ``RUN`` consecutive words of an item, however little of the item that is.
+    """
     def clean(index: Broadcast) -> Column:
         @F.pandas_udf("boolean")
         def holds_none(texts: pd.Series) -> pd.Series:
-            return pd.Series([not index.value.found(text, overlap) for text in texts], dtype=bool)
+            return pd.Series([not (index.value.holds_run(text) or index.value.found(text, overlap)) for text in texts], dtype=bool)
 
         return holds_none("text")
 

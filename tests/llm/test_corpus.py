@@ -123,6 +123,15 @@ def test_benchmark_items(spark):
     assert sorted(r["doc_id"] for r in drop_contaminated(docs, items).collect()) == [2, 3, 4, 6]
 
 
+def test_parts_of_benchmark_items_are_dropped(spark):
+    item, around = prose(15, 60), prose(16, 200)
+    items = spark.createDataFrame([(1, " ".join(item)), (2, "one two three four five six")], "item_id long, text string")
+    parts = {1: item[20:45], 2: item[47:], 3: item[:12], 4: [], 5: "one two three four five six".split()}
+    docs = table(spark, [(i, " ".join([*around, *part, *around]), "a") for i, part in parts.items()] + [(6, None, "a")])
+    assert [r["doc_id"] for r in find_benchmark_items(docs, items).collect()] == [5]
+    assert sorted(r["doc_id"] for r in drop_contaminated(docs, items).collect()) == [3, 4, 6]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(9)
     rows = [(i, " ".join(["w"] * rng.randint(1, 60)), rng.choice(["a", "b", "c", None])) for i in range(800)] + [(900, None, "a"), (901, "", "z")]
