@@ -26,8 +26,10 @@ from rivulet.llm.components import components
 from rivulet.llm.tables import filtered_joins, stored
 from rivulet.llm.words import mixed, shingle_set
 
-#: 30 bands of 7 values: two sets with a similarity of 0.85 miss every band once in 100,000 cases.
-BANDS, BAND_VALUES = 30, 7
+#: Values of a signature.
+SIGNATURE = 210
+#: Share of pairs right at the threshold that may agree on no band.
+MISSED = 1 / 30_000
 #: Shingles of a family that one task compares at most, but for a single longer document.
 BLOCK_SHINGLES = 1_000_000
 
@@ -61,6 +63,17 @@ def super_minhash(elements: np.ndarray, size: int) -> np.ndarray:
     return signature
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands of how many values find pairs with a similarity of ``percent``.
+
+    Longer bands bring fewer false candidates, so they are as long as ``MISSED``
+    allows: 30 bands of 7 values for 85 percent, 35 of 6 for 80.
+    """
+    fitting = [n for n in range(1, SIGNATURE + 1) if (1 - (percent / 100) ** n) ** (SIGNATURE // n) <= MISSED]
+    values = max(fitting, default=1)
+    return SIGNATURE // values, values
+
+
 def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit bucket key per band."""
     keys = np.arange(1, bands + 1, dtype=np.uint64)
@@ -100,7 +113,9 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def _profiles(documents: DataFrame) -> DataFrame:
+def _profiles(documents: DataFrame, percent: int) -> DataFrame:
+    bands, values = band_shape(percent)
+
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -108,8 +123,8 @@ def _profiles(documents: DataFrame) -> DataFrame:
                 shingles = shingle_set(text)
                 if len(shingles):
                     key = int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True)
-                    signature = super_minhash(shingles, BANDS * BAND_VALUES)
-                    rows.append((key, len(shingles), band_keys(signature, BANDS).view(np.int64)))
+                    signature = super_minhash(shingles, bands * values)
+                    rows.append((key, len(shingles), band_keys(signature, bands).view(np.int64)))
                 else:
                     rows.append((None, 0, None))
             out = pd.DataFrame(rows, columns=["set_key", "n_shingles", "bands"]).astype({"set_key": "Int64"})
@@ -168,7 +183,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     no shingles and are linked with nothing.  Null ids are never the smallest
     unless a group has no other.  Repeated rows agree in everything.
     """
-    profiles = stored(_profiles(documents), "profiles")
+    profiles = stored(_profiles(documents, percent), "profiles")
     rows = profiles.where("set_key is not null")
     first = rows.where("doc_id is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
     classes = (

@@ -16,7 +16,7 @@ from rivulet.llm.components import components
 from rivulet.llm.decontamination import drop_contaminated, find_benchmark_items
 from rivulet.llm.line_runs import delete_repeated_runs
 from rivulet.llm.mixing import mix_sources
-from rivulet.llm.near_duplicates import drop_near_duplicates, near_duplicates, super_minhash
+from rivulet.llm.near_duplicates import band_shape, drop_near_duplicates, near_duplicates, super_minhash
 from rivulet.llm.search import search_documents
 from rivulet.llm.substrings import SuffixAutomaton, remove_repeated_passages
 from rivulet.llm.token_counts import count_tokens
@@ -95,6 +95,13 @@ def test_super_minhash_estimates_similarity():
     assert abs(agree - 1 / 3) < 0.12
 
 
+def test_bands_find_pairs_at_every_threshold():
+    assert (band_shape(85), band_shape(80)) == ((30, 7), (35, 6))
+    for percent in range(5, 101):
+        bands, values = band_shape(percent)
+        assert bands * values <= 210 and (1 - (percent / 100) ** values) ** bands < 1e-4
+
+
 def test_components_join_chains(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (None, 3)], "a long, b long")
     found = {row["node"]: row["component"] for row in components(edges).collect()}
