@@ -165,9 +165,9 @@ def _confirmed(documents: DataFrame, members: DataFrame, percent: int) -> DataFr
         pairs = linked_pairs([shingle_set(t) for t in rows["text"]], percent)
         return pd.DataFrame([(keys[i], keys[j]) for i, j in pairs], columns=["a", "b"], dtype="int64")
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("_id"), "text", F.xxhash64("text").alias("_key"))
     return (
-        texts.join(dealt, ["doc_id", "text_key"]).select("family", "low", "high", "set_key", "text")
+        texts.join(dealt, (F.col("_key") == F.col("text_key")) & F.col("_id").eqNullSafe(F.col("doc_id"))).select("family", "low", "high", "set_key", "text")
         .groupBy("family", "low", "high").applyInPandas(confirm, "a long, b long")
     )
 
@@ -181,27 +181,29 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     doc_id and different texts apart.  Words are compared with A-Z lower-cased;
     a text with fewer than five words is one shingle.  Empty and null texts have
     no shingles and are linked with nothing.  Null ids are never the smallest
-    unless a group has no other.  Repeated rows agree in everything.
+    unless a group has no other; of such a group one text is ``kept``.  Repeated
+    rows agree in everything.
     """
     profiles = stored(_profiles(documents, percent), "profiles")
     rows = profiles.where("set_key is not null")
-    first = rows.where("doc_id is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
-    classes = (
-        first.select("set_key", "row.*").join(rows, ["set_key", "doc_id", "text_key"])
-        .dropDuplicates(["set_key", "doc_id", "text_key"])
-    )
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
+    first = rows.groupBy("set_key").agg(F.min(place).alias("own"))
+    picked = first.select(F.col("set_key").alias("_set"), F.col("own.doc_id").alias("_id"), F.col("own.text_key").alias("_key"))
+    same = (F.col("set_key") == F.col("_set")) & (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    classes = rows.join(picked, same).select(rows.columns).dropDuplicates(["set_key", "doc_id", "text_key"])
     members = stored(_families(classes).join(classes.drop("bands"), "set_key"), "families")
     with filtered_joins(documents.sparkSession):
         groups = components(_confirmed(documents, members, percent))
-    labels = members.select("set_key", "doc_id").join(groups, F.col("set_key") == F.col("node"))
-    least = labels.groupBy("component").agg(F.min("doc_id").alias("least"))
+    labels = members.select("set_key", place.alias("place")).join(groups, F.col("set_key") == F.col("node"))
+    least = labels.groupBy("component").agg(F.min("place").alias("least"))
     labels = labels.join(least, "component").select("set_key", "least")
-    alone = first.select("set_key", F.col("row.doc_id").alias("own"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (
+        F.col("doc_id").isNotNull() | F.col("head").isNull() | (F.col("text_key") == F.col("head.text_key")))
     return (
-        profiles.join(alone, "set_key", "left").join(labels, "set_key", "left")
-        .withColumn("component_id", F.coalesce("least", "own", "doc_id"))
-        .select("doc_id", "n_shingles", "component_id",
-                F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key")
+        profiles.join(first, "set_key", "left").join(labels, "set_key", "left")
+        .withColumn("head", F.coalesce("least", "own"))
+        .withColumn("component_id", F.coalesce("head.doc_id", "doc_id"))
+        .select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "text_key")
     )
 
 

@@ -88,6 +88,16 @@ def test_near_duplicates(spark, texts):
     assert left.columns == table(spark, texts).columns
 
 
+def test_near_duplicates_without_ids(spark):
+    named, unnamed = prose(21, 300), prose(22, 300)
+    near = [" ".join([*words[:150], "edit", *words[151:]]) for words in (named, unnamed)]
+    rows = [(7, " ".join(named), "a"), (None, near[0], "a"), (None, " ".join(unnamed), "a"), (None, near[1], "a"), (None, near[1], "a"), (None, None, "a")]
+    found = Counter((row["component_id"], row["kept"]) for row in near_duplicates(table(spark, rows)).where("doc_id is null").collect())
+    assert found[(7, False)] == 1 and sum(found.values()) == 5
+    left = [row["text"] for row in drop_near_duplicates(table(spark, rows)).collect()]
+    assert len(left) == 3 and None in left and rows[0][1] in left and near[0] not in left
+
+
 def test_super_minhash_estimates_similarity():
     rng = np.random.default_rng(3)
     values = rng.integers(0, 2**63, 1500).astype(np.uint64)
