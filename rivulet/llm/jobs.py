@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import archives
+from rivulet.llm.collocations import collocations
 from rivulet.llm.decontamination import find_benchmark_items
+from rivulet.llm.embedding_duplicates import embedding_duplicates
 from rivulet.llm.line_runs import delete_repeated_runs
 from rivulet.llm.mixing import mix_sources
 from rivulet.llm.near_duplicates import near_duplicates
@@ -98,3 +100,13 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Documents less later copies of repeated line runs, with how many lines went."""
     return delete_repeated_runs(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def fixed_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, root, "documents").select("text", "lang"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The group of each embedding under a cosine of 0.93 within its label, and whether it is the group's first."""
+    return embedding_duplicates(read_table(spark, root, "embeddings"))

@@ -86,6 +86,15 @@ def word_hashes(text: str | None, fold_case: bool = False) -> np.ndarray:
     return found[0] if len(found) == 1 else np.concatenate(found)
 
 
+def word_spans(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each word of ``raw``, as :func:`word_hashes` cuts and hashes them."""
+    data = np.frombuffer(raw, np.uint8)
+    outside = np.ones(len(data) + 2, bool)
+    np.take(_SPACES, data, out=outside[1:-1])
+    edges = np.flatnonzero(outside[1:] != outside[:-1])
+    return edges[::2], edges[1::2], _range_hashes(_BYTE_VALUES[data], edges[::2], edges[1::2])
+
+
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` consecutive words; empty where there are fewer words."""
     n = len(words) - length + 1
