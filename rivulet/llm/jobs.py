@@ -17,7 +17,7 @@ from rivulet.llm.near_duplicates import near_duplicates
 from rivulet.llm.search import search_documents
 from rivulet.llm.substrings import remove_repeated_passages
 from rivulet.llm.token_counts import count_tokens
-from rivulet.llm.toxicity import Lexicon, learn_lexicon, toxicity_score
+from rivulet.llm.toxicity import Lexicon, draw, learn_lexicon, toxicity_score
 from rivulet.llm.url_rules import judge_urls
 from rivulet.session import run_folder
 from rivulet.sources.tables import read_table
@@ -40,7 +40,9 @@ def is_held_out(doc_id: str = "doc_id") -> F.Column:
 def lexicon_from_labels(documents: DataFrame, labels: DataFrame) -> Lexicon:
     """The toxicity lexicon of the labelled documents that aren't held out."""
     known = labels.where(~is_held_out()).select("doc_id", "toxic").distinct()
-    return learn_lexicon(documents.select("doc_id", "text").join(known, "doc_id"))
+    # Ids and labels alone decide which texts are fetched; draw() bounds their number.
+    drawn = draw(documents.where("text is not null").select("doc_id").distinct().join(known, "doc_id"))
+    return learn_lexicon(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

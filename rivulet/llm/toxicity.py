@@ -126,6 +126,13 @@ def _sketch(texts: pd.Series) -> pd.Series:
     return pd.Series([int(x[0]) if len(x) else 0 for x in least], dtype="int64")
 
 
+def draw(labelled: DataFrame, per_class: int = 1500, seed: int = 7) -> DataFrame:
+    """At most ``per_class`` rows with ``toxic`` 1 and as many with 0, by a hash of doc_id; rows without an id are left out."""
+    order, named = F.xxhash64(F.lit(seed), "doc_id"), labelled.where("doc_id is not null")
+    drawn = [named.where(F.col("toxic") == y).orderBy(order, "doc_id").limit(per_class) for y in (1, 0)]
+    return drawn[0].union(drawn[1])
+
+
 def learn_lexicon(labelled: DataFrame, per_class: int = 1500, least: float = 2.5, seed: int = 7) -> Lexicon:
     """Learns from at most ``per_class`` toxic and as many clean rows of ``labelled(doc_id, text, toxic)``.
 
@@ -134,10 +141,8 @@ def learn_lexicon(labelled: DataFrame, per_class: int = 1500, least: float = 2.5
     are ignored.  Without toxic or clean rows the lexicon is empty and every score
     lies below 0.5.
     """
-    usable = labelled.where("text is not null and doc_id is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    drawn = [usable.where(F.col("toxic") == y).orderBy(order, "doc_id").limit(per_class) for y in (1, 0)]
-    sample = drawn[0].union(drawn[1]).repartition(32, "doc_id").withColumn("sketch", _sketch("text"))
+    usable = labelled.where("text is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    sample = draw(usable, per_class, seed).repartition(32, "doc_id").withColumn("sketch", _sketch("text"))
     sample = stored(sample.dropDuplicates(["sketch"]), "labelled")
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
