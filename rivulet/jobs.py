@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet.plans import items as items_plans
 from rivulet.plans import keyed as keyed_plans
 from rivulet.plans import kv as kv_plans
+from rivulet.plans import leaderboards as board_plans
 from rivulet.plans import orders as order_plans
+from rivulet.plans import sessions as session_plans
 from rivulet.plans import topics as topic_plans
 from rivulet.plans import words as word_plans
 from rivulet.session import use_utc
@@ -53,8 +55,39 @@ def parse_order_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Messages that cannot feed the order jobs, with the first reason: null value, not JSON, missing field, bad number."""
-    return order_plans.order_quarantine(_read(spark, root, "order_messages"))
+    """Messages that cannot feed the order jobs, with the first reason: null value, not JSON, missing field, bad number.
+
+    They are written to a folder of their own and read back.
+    """
+    from rivulet.session import run_folder
+
+    path = run_folder(spark, "order_quarantine")
+    order_plans.order_quarantine(_read(spark, root, "order_messages")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def purchase_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's orders grouped into sessions that end after ten minutes without one."""
+    return session_plans.purchase_sessions(_read(spark, root, "order_messages"))
+
+
+def window_rank_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every ranking that the live leaderboard published per sliding window, in batches of 20 s of arrivals."""
+    return board_plans.window_rank_changes(_read(spark, root, "order_messages"))
+
+
+def leaderboard_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Ranks of closed windows that late orders change, also put into the hash of each window."""
+    from rivulet.plans.orders import topn_hash_entries
+    from rivulet.session import run_folder
+    from rivulet.sinks.folder_store import FolderStore
+    from rivulet.sinks.kv import write_hash_entries
+
+    out = run_folder(spark, "leaderboard_corrections")
+    board_plans.leaderboard_corrections(_read(spark, root, "order_messages")).write.parquet(f"{out}/rows")
+    corrections = spark.read.parquet(f"{out}/rows")
+    write_hash_entries(topn_hash_entries(corrections), FolderStore(f"{out}/store"))
+    return corrections.drop("item_id", "city", "ts_ms")
 
 
 def format_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -268,8 +301,14 @@ def kv_upsert_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kv_load(spark: SparkSession, root: str) -> DataFrame:
-    """Final key-value contents after loading every item name as (name, name + '_sink2')."""
-    return kv_plans.kv_load_pairs(_read(spark, root, "item_events"))
+    """Sets every item name in a store as (name, name + '_sink2') and reads the store's contents back."""
+    from rivulet.session import run_folder
+    from rivulet.sinks.folder_store import FolderStore
+    from rivulet.sinks.kv import write_pairs
+
+    store = FolderStore(run_folder(spark, "kv_load"))
+    write_pairs(kv_plans.kv_load_pairs(_read(spark, root, "item_events")), store)
+    return store.contents(spark)
 
 
 # ---------------------------------------------------------------- generators and writers
@@ -321,12 +360,14 @@ def _replay(spark: SparkSession, root: str, name: str) -> str:
 
 
 def top_spenders_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The ranking job run as a stream over the stored order topic, to its end."""
+    """The ranking job run as a stream over the stored order topic, to its end; ranks also go to a store's hashes."""
     from rivulet.session import run_folder
+    from rivulet.sinks.folder_store import FolderStore
     from rivulet.streaming import orders as stream_orders
 
     out = run_folder(spark, "top_spenders_stream")
-    stream_orders.run_top_spenders_stream(spark, out, replay_path=_replay(spark, root, "order_messages"))
+    stream_orders.run_top_spenders_stream(spark, out, replay_path=_replay(spark, root, "order_messages"),
+                                          kv_factory=FolderStore(f"{out}/store"))
     return stream_orders.ranked_output(spark, out)
 
 

@@ -5,6 +5,9 @@ Windows are half open, ``[start, start + size)``, with starts at multiples of
 aggregating each ``slide``-wide pane per group (so a hot key contributes one row
 per pane, not one per event) and then fanning each pane out to the windows that
 contain it.
+
+A time so close to the ends of the 64-bit range that a window around it would cross
+them lies in no window; :func:`outside_windows` lists such rows.
 """
 
 from __future__ import annotations
@@ -20,6 +23,17 @@ START = "window_start_ms"
 END = "window_end_ms"
 
 
+def in_windows(ms: Column, size_ms: int, slide_ms: int = 0) -> Column:
+    """Whether all windows around ``ms`` have bounds within 64 bits."""
+    room = size_ms + slide_ms
+    return ms.between(-(1 << 63) + room, (1 << 63) - 1 - room)
+
+
+def outside_windows(df: DataFrame, ms_col: str, size_ms: int, slide_ms: int = 0) -> DataFrame:
+    """Rows whose time is too extreme for any window, to report or repair them."""
+    return df.where(~in_windows(F.col(ms_col), size_ms, slide_ms))
+
+
 def window_starts(ms: Column, size_ms: int, slide_ms: int) -> Column:
     """Array of the starts of every window that contains ``ms``."""
     low = floor_to(ms - F.lit(size_ms), slide_ms) + F.lit(slide_ms)
@@ -28,6 +42,7 @@ def window_starts(ms: Column, size_ms: int, slide_ms: int) -> Column:
 
 def assign_sliding(df: DataFrame, ms_col: str, size_ms: int, slide_ms: int) -> DataFrame:
     """One row per input row and window containing it, with window bounds."""
+    df = df.where(in_windows(F.col(ms_col), size_ms, slide_ms))
     return df.withColumn(START, F.explode(window_starts(F.col(ms_col), size_ms, slide_ms))).withColumn(
         END, F.col(START) + F.lit(size_ms)
     )
@@ -35,7 +50,7 @@ def assign_sliding(df: DataFrame, ms_col: str, size_ms: int, slide_ms: int) -> D
 
 def assign_tumbling(df: DataFrame, ms_col: str, size_ms: int) -> DataFrame:
     start = floor_to(F.col(ms_col), size_ms)
-    return df.withColumn(START, start).withColumn(END, start + F.lit(size_ms))
+    return df.where(in_windows(F.col(ms_col), size_ms)).withColumn(START, start).withColumn(END, start + F.lit(size_ms))
 
 
 def sliding_aggregate(
@@ -55,7 +70,7 @@ def sliding_aggregate(
     The result has ``window_start_ms``, ``window_end_ms``, the group columns, one
     column per sum and one per first.
     """
-    firsts = dict(firsts or {})
+    df, firsts = df.where(in_windows(F.col(ms_col), size_ms, slide_ms)), dict(firsts or {})
     pane_aggs = [F.sum(expr).alias(name) for name, expr in sums.items()]
     if firsts:
         pane_aggs.append(F.min(F.struct(first_order.alias("o"), *[e.alias(n) for n, e in firsts.items()])).alias("_first"))

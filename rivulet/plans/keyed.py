@@ -15,7 +15,7 @@ from rivulet.functions.keyed import key_field, parsed_millis, reject_reason
 from rivulet.functions.timecols import floor_to, millis_to_timestamp
 from rivulet.operators.prefix import chunk_of, quantile_bounds
 from rivulet.operators.watermark import window_is_late, with_watermark_ms
-from rivulet.operators.windows import END, START, assign_tumbling
+from rivulet.operators.windows import END, START, assign_tumbling, in_windows
 
 WINDOW_MS = 5_000
 DELAY_MS = 5_000
@@ -82,7 +82,7 @@ def late_keyed_lines(lines: DataFrame) -> DataFrame:
 
 def late_share_per_hour(lines: DataFrame, hour_ms: int = 3_600_000) -> DataFrame:
     classified = classify_lines(lines)
-    agg = classified.groupBy(floor_to(F.col("ts_ms"), hour_ms).alias("hour_start_ms"), "key").agg(
+    agg = classified.where(in_windows(F.col("ts_ms"), hour_ms)).groupBy(floor_to(F.col("ts_ms"), hour_ms).alias("hour_start_ms"), "key").agg(
         F.sum((~F.col("late")).cast("bigint")).alias("n_on_time"), F.sum(F.col("late").cast("bigint")).alias("n_late")
     )
     return agg

@@ -19,7 +19,7 @@ from rivulet.functions.render import double_text, render_order
 from rivulet.operators.prefix import chunk_of, quantile_bounds, running
 from rivulet.operators.ranking import ordered_list, top_n
 from rivulet.operators.watermark import window_is_late, with_watermark_ms
-from rivulet.operators.windows import END, START, assign_sliding, sliding_aggregate, window_starts
+from rivulet.operators.windows import END, START, assign_sliding, in_windows, sliding_aggregate, window_starts
 from rivulet.schemas import ORDER_COLUMNS
 
 WINDOW_MS = 600_000
@@ -349,7 +349,7 @@ def approx_price_quantiles_per_window(messages: DataFrame, k: int = 2000,
     default ``k`` the rank error is about 0.1% of the window's orders, and
     windows with fewer than ``k`` orders are exact.
     """
-    orders = valid_orders(messages).select(floor_to(F.col("ts_ms"), slide_ms).alias("_pane"), "price")
+    orders = valid_orders(messages).where(in_windows(F.col("ts_ms"), size_ms, slide_ms)).select(floor_to(F.col("ts_ms"), slide_ms).alias("_pane"), "price")
     panes = orders.groupBy("_pane").agg(F.kll_sketch_agg_double("price", k).alias("_sk"), F.count(F.lit(1)).alias("_n"))
     fanned = panes.select(F.explode(window_starts(F.col("_pane"), size_ms, slide_ms)).alias(START), "_sk", "_n")
     merged = fanned.groupBy(START).agg(F.kll_merge_agg_double("_sk", k).alias("_sk"), F.sum("_n").alias("n_orders"))
@@ -369,7 +369,7 @@ def approx_distinct_users_per_window(messages: DataFrame, lg_nominal: int = 12,
     than ``2 ** lg_nominal`` buyers, with about ``1 / sqrt(2 ** lg_nominal)``
     relative error beyond.
     """
-    orders = valid_orders(messages).select(floor_to(F.col("ts_ms"), slide_ms).alias("_pane"), "user_id")
+    orders = valid_orders(messages).where(in_windows(F.col("ts_ms"), size_ms, slide_ms)).select(floor_to(F.col("ts_ms"), slide_ms).alias("_pane"), "user_id")
     panes = orders.groupBy("_pane").agg(F.theta_sketch_agg("user_id", lg_nominal).alias("_sk"), F.count(F.lit(1)).alias("_n"))
     fanned = panes.select(F.explode(window_starts(F.col("_pane"), size_ms, slide_ms)).alias(START), "_sk", "_n")
     merged = fanned.groupBy(START).agg(F.theta_union_agg("_sk", lg_nominal).alias("_sk"), F.sum("_n").alias("n_orders"))

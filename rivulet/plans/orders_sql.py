@@ -194,3 +194,61 @@ WITH present AS (
 )
 SELECT partition, "offset", first_partition, first_offset FROM numbered WHERE rn > 1
 """
+
+# Sessions of a user's orders that end after ten minutes without one.
+PURCHASE_SESSIONS_SQL = PARSED_ORDER_MESSAGES_CTE + """
+, gaps AS (
+  SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER w < 600000 THEN 0 ELSE 1 END AS starts
+  FROM valid_orders WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, arrival_ms, partition, "offset")
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts_ms, arrival_ms, partition, "offset") AS session FROM gaps
+)
+SELECT user_id, min(ts_ms) AS session_start_ms, max(ts_ms) AS session_end_ms, count(*) AS n_orders,
+       count(DISTINCT item_id) AS n_items, CAST(sum(amount) AS DOUBLE) AS total
+FROM numbered GROUP BY user_id, session
+"""
+
+# Ranks of closed windows that differ between counted orders and all orders.
+LEADERBOARD_CORRECTIONS_SQL = _CLOSED_SPEND + """
+, live AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start_ms ORDER BY amount DESC, user_id) AS rank FROM closed
+), complete AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start_ms ORDER BY amount DESC, user_id) AS rank
+  FROM user_totals WHERE window_start_ms + 600000 - 1 <= (SELECT wm FROM final_wm)
+)
+SELECT c.window_start_ms, c.window_start_ms + 600000 AS window_end_ms, CAST(c.rank AS INTEGER) AS rank,
+       l.user_id AS live_user_id, CAST(l.amount AS DOUBLE) AS live_total, l.n_orders AS live_n_orders,
+       c.user_id, CAST(c.amount AS DOUBLE) AS total, c.n_orders
+FROM complete c LEFT JOIN live l ON l.window_start_ms = c.window_start_ms AND l.rank = c.rank
+WHERE c.rank <= 10 AND (l.user_id IS DISTINCT FROM c.user_id OR CAST(l.amount AS DOUBLE) IS DISTINCT FROM CAST(c.amount AS DOUBLE)
+                        OR l.n_orders IS DISTINCT FROM c.n_orders)
+"""
+
+# The ranking of each window after every 20 s of arrivals that changed it, by ranking all users after every batch.
+WINDOW_RANK_CHANGES_SQL = _MARKED_ORDERS + """
+, sums AS (
+  SELECT window_start_ms, user_id, arrival_ms - arrival_ms % 20000 AS batch, sum(amount) AS amount, count(*) AS n
+  FROM marked_windows WHERE window_start_ms + 600000 - 1 > watermark_ms
+  GROUP BY window_start_ms, user_id, arrival_ms - arrival_ms % 20000
+), batches AS (SELECT DISTINCT window_start_ms, batch FROM sums
+), so_far AS (
+  SELECT b.window_start_ms, b.batch, s.user_id, sum(s.amount) AS amount, sum(s.n) AS n
+  FROM batches b JOIN sums s ON s.window_start_ms = b.window_start_ms AND s.batch <= b.batch
+  GROUP BY b.window_start_ms, b.batch, s.user_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start_ms, batch ORDER BY amount DESC, user_id) AS rank FROM so_far
+), boards AS (
+  SELECT window_start_ms, batch,
+         list({'user_id': user_id, 'total': CAST(amount AS DOUBLE), 'n_orders': CAST(n AS BIGINT)} ORDER BY rank) AS board
+  FROM ranked WHERE rank <= 10 GROUP BY window_start_ms, batch
+), marked_boards AS (
+  SELECT *, board IS DISTINCT FROM lag(board) OVER (PARTITION BY window_start_ms ORDER BY batch) AS changed FROM boards
+), published AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start_ms ORDER BY batch) AS change_no FROM marked_boards WHERE changed
+), numbered AS (
+  SELECT *, unnest(range(1, len(board) + 1)) AS rank FROM published
+)
+SELECT window_start_ms, window_start_ms + 600000 AS window_end_ms, change_no, batch AS batch_start_ms,
+       CAST(rank AS INTEGER) AS rank, board[rank].user_id AS user_id, board[rank].total AS total, board[rank].n_orders AS n_orders
+FROM numbered
+"""

@@ -24,6 +24,9 @@ CASES = {
     "watermark_trace_orders": (jobs.watermark_trace_orders, orders_sql.WATERMARK_TRACE_ORDERS_SQL),
     "late_orders": (jobs.late_orders, orders_sql.LATE_ORDERS_SQL),
     "late_orders_per_window": (jobs.late_orders_per_window, orders_sql.LATE_ORDERS_PER_WINDOW_SQL),
+    "purchase_sessions": (jobs.purchase_sessions, orders_sql.PURCHASE_SESSIONS_SQL),
+    "leaderboard_corrections": (jobs.leaderboard_corrections, orders_sql.LEADERBOARD_CORRECTIONS_SQL),
+    "window_rank_changes": (jobs.window_rank_changes, orders_sql.WINDOW_RANK_CHANGES_SQL),
     "redelivered_orders": (jobs.redelivered_orders, orders_sql.REDELIVERED_ORDERS_SQL),
     "tokenize_lower": (jobs.tokenize_lower, words_sql.TOKENIZE_LOWER_SQL),
     "tokenize_cased": (jobs.tokenize_cased, words_sql.TOKENIZE_CASED_SQL),
