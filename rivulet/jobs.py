@@ -31,7 +31,7 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def top_spenders(spark: SparkSession, root: str) -> DataFrame:
     """Ten highest-spending users per 600 s window sliding by 20 s (event time), from raw order messages."""
-    return order_plans.top_spenders(_read(spark, root, "order_messages"))
+    return order_plans.top_spenders(_read(spark, root, "order_messages"), on_error="drop")
 
 
 def bottom_spenders(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +51,7 @@ def processing_time_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_order_json(spark: SparkSession, root: str) -> DataFrame:
     """Typed order per message that is a JSON object, with its broker position and a validity flag."""
-    return order_plans.parse_order_json(_read(spark, root, "order_messages"))
+    return order_plans.parse_order_json(_read(spark, root, "order_messages"), on_error="drop")
 
 
 def order_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -254,7 +254,7 @@ def map_key_value(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_keyed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Accepted key,epoch_millis lines as keyed events with their event time."""
-    return keyed_plans.parse_keyed_lines(_read(spark, root, "keyed_lines"))
+    return keyed_plans.parse_keyed_lines(_read(spark, root, "keyed_lines"), on_error="drop")
 
 
 def keyed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +264,7 @@ def keyed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def earliest_per_window(spark: SparkSession, root: str) -> DataFrame:
     """Earliest on-time event per key and 5 s window under a per-line 5 s watermark."""
-    return keyed_plans.earliest_per_window(_read(spark, root, "keyed_lines"))
+    return keyed_plans.earliest_per_window(_read(spark, root, "keyed_lines"), on_error="drop")
 
 
 def late_keyed_lines(spark: SparkSession, root: str) -> DataFrame:

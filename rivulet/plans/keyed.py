@@ -21,10 +21,10 @@ WINDOW_MS = 5_000
 DELAY_MS = 5_000
 
 
-def parse_keyed_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def parse_keyed_lines(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     """Accepted lines as (line_no, key, ts_ms, event_time).
 
-    ``on_error='fail'`` stops at the first rejected line instead of dropping it.
+    The first rejected line stops the job, unless ``on_error='drop'`` leaves it out.
     """
     reason = reject_reason(F.col("value"))
     df = lines.withColumn("_reason", reason)
@@ -55,22 +55,25 @@ def _chunk(lines: DataFrame) -> Column:
 
 def watermark_trace_keyed(lines: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """Each accepted line's event time and the watermark after it."""
-    parsed = parse_keyed_lines(lines)
+    parsed = parse_keyed_lines(lines, on_error="drop")
     traced = with_watermark_ms(parsed, ["line_no"], "ts_ms", delay_ms, after=True, chunk=_chunk(lines))
     return traced.select("line_no", "key", "ts_ms", "watermark_ms")
 
 
-def classify_lines(lines: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> DataFrame:
+def classify_lines(lines: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS, on_error: str = "drop") -> DataFrame:
     """Accepted lines with their window, the watermark before them and ``late``."""
-    parsed = parse_keyed_lines(lines)
+    parsed = parse_keyed_lines(lines, on_error)
     marked = with_watermark_ms(parsed, ["line_no"], "ts_ms", delay_ms, chunk=_chunk(lines))
     windowed = assign_tumbling(marked, "ts_ms", size_ms)
     return windowed.withColumn("late", window_is_late(F.col(END), F.col("watermark_ms")))
 
 
-def earliest_per_window(lines: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> DataFrame:
-    """Per key and window, the earliest on-time event (first arrival among equal times)."""
-    on_time = classify_lines(lines, size_ms, delay_ms).where(~F.col("late"))
+def earliest_per_window(lines: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS, on_error: str = "fail") -> DataFrame:
+    """Per key and window, the earliest on-time event (first arrival among equal times).
+
+    A malformed line stops the job, unless ``on_error='drop'``.
+    """
+    on_time = classify_lines(lines, size_ms, delay_ms, on_error).where(~F.col("late"))
     agg = on_time.groupBy(START, END, "key").agg(F.min(F.struct("ts_ms", "line_no")).alias("m"))
     return agg.select(START, END, "key", F.col("m.ts_ms").alias("ts_ms"), F.col("m.line_no").alias("line_no"))
 
@@ -101,7 +104,7 @@ def window_contents_keyed(lines: DataFrame) -> DataFrame:
 
 def keyed_window_counts(lines: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Events per key and tumbling window over every accepted line, late ones included."""
-    windowed = assign_tumbling(parse_keyed_lines(lines), "ts_ms", size_ms)
+    windowed = assign_tumbling(parse_keyed_lines(lines, on_error="drop"), "ts_ms", size_ms)
     return windowed.groupBy(START, END, "key").agg(
         F.count(F.lit(1)).alias("n_lines"), F.min("ts_ms").alias("min_ts_ms"), F.max("ts_ms").alias("max_ts_ms")
     )
@@ -109,7 +112,7 @@ def keyed_window_counts(lines: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame
 
 def closed_earliest_per_window(lines: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> DataFrame:
     """Rows of :func:`earliest_per_window` whose window closed under the final watermark."""
-    rows = earliest_per_window(lines, size_ms, delay_ms)
-    parsed = parse_keyed_lines(lines)
+    rows = earliest_per_window(lines, size_ms, delay_ms, on_error="drop")
+    parsed = parse_keyed_lines(lines, on_error="drop")
     final_wm = parsed.agg(F.greatest(F.coalesce(F.max("ts_ms"), F.lit(0)), F.lit(0)) - F.lit(delay_ms)).scalar()
     return rows.where(window_is_late(F.col(END), final_wm))

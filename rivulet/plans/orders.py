@@ -36,7 +36,7 @@ def arrival_key() -> Column:
 # ---------------------------------------------------------------- parsing
 
 
-def parse_order_json(messages: DataFrame, on_error: str = "drop") -> DataFrame:
+def parse_order_json(messages: DataFrame, on_error: str = "fail") -> DataFrame:
     """One typed order row per message that is a JSON object.
 
     ``on_error='fail'`` stops the job at the first message that is null or not
@@ -65,13 +65,13 @@ def order_quarantine(messages: DataFrame) -> DataFrame:
     return df.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw")
 
 
-def valid_orders(messages: DataFrame) -> DataFrame:
+def valid_orders(messages: DataFrame, on_error: str = "drop") -> DataFrame:
     """Valid orders with the price as summable money."""
-    return with_money(parse_order_json(messages).where(F.col("valid")).drop("valid"))
+    return with_money(parse_order_json(messages, on_error).where(F.col("valid")).drop("valid"))
 
 
 def format_orders(messages: DataFrame) -> DataFrame:
-    orders = parse_order_json(messages)
+    orders = parse_order_json(messages, on_error="drop")
     return orders.select(
         "partition", "offset",
         render_order(F.col("user_id"), F.col("item_id"), F.col("city"), F.col("price"), F.col("ts_ms")).alias("text"),
@@ -108,9 +108,12 @@ def rank_spenders(totals: DataFrame, n: int = TOP_N, highest: bool = True) -> Da
 
 
 def top_spenders(messages: DataFrame, n: int = TOP_N, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                 time_col: str = "ts_ms") -> DataFrame:
-    """For every sliding window, the ``n`` users with the highest order totals."""
-    totals = user_window_totals(valid_orders(messages), time_col, size_ms, slide_ms)
+                 time_col: str = "ts_ms", on_error: str = "fail") -> DataFrame:
+    """For every sliding window, the ``n`` users with the highest order totals.
+
+    A message that is null or not a JSON object stops the job, unless ``on_error='drop'``.
+    """
+    totals = user_window_totals(valid_orders(messages, on_error), time_col, size_ms, slide_ms)
     return rank_spenders(totals, n, highest=True)
 
 
@@ -127,7 +130,7 @@ def processing_time_spend(messages: DataFrame, size_ms: int = WINDOW_MS, slide_m
 
 
 def top_spenders_processing_time(messages: DataFrame, n: int = TOP_N) -> DataFrame:
-    return top_spenders(messages, n, time_col="arrival_ms")
+    return top_spenders(messages, n, time_col="arrival_ms", on_error="drop")
 
 
 def user_window_spend(messages: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:

@@ -16,11 +16,11 @@ TOKEN_VIEW = "line_tokens"
 WORD_COUNT_SQL = f"SELECT word, SUM(frequency) AS frequency FROM {TOKEN_VIEW} GROUP BY word"
 
 
-def tokenize_lower(lines: DataFrame) -> DataFrame:
-    """Non-empty lower-cased words, one row per occurrence, with ``one`` = 1."""
-    exploded = lines.select("line_no", F.posexplode(lower_words(F.col("value"))).alias("pos", "word"))
+def tokenize_lower(lines: DataFrame, *kept: str) -> DataFrame:
+    """Non-empty lower-cased words, one row per occurrence, with ``one`` = 1 and the line's columns ``kept``."""
+    exploded = lines.select("line_no", *kept, F.posexplode(lower_words(F.col("value"))).alias("pos", "word"))
     return exploded.select(
-        "line_no", (F.col("pos") + 1).cast("int").alias("position"), "word", F.lit(1).cast("int").alias("one")
+        "line_no", (F.col("pos") + 1).cast("int").alias("position"), "word", F.lit(1).cast("int").alias("one"), *kept
     )
 
 
@@ -49,10 +49,12 @@ def word_count_running(lines: DataFrame) -> DataFrame:
     Occurrences are ordered by (line_no, position).  Lines are cut into chunks,
     so a very frequent word is counted by many tasks.
     """
-    tokens = tokenize_lower(lines)
+    # The chunk is looked up once per line, not per word.
+    chunked = lines.withColumn("line_chunk", chunk_of(F.col("line_no"), quantile_bounds(lines, "line_no")))
+    tokens = tokenize_lower(chunked, "line_chunk")
     out = running(
         tokens, ["line_no", "position"], {"count": ("sum", F.lit(1).cast("bigint"))},
-        partition_cols=["word"], chunk=chunk_of(F.col("line_no"), quantile_bounds(lines, "line_no")),
+        partition_cols=["word"], chunk=F.col("line_chunk"),
     )
     return out.select("line_no", "position", "word", "count")
 

@@ -105,7 +105,7 @@ def run_earliest_native(
     lines = line_source(spark, replay_path, host, port, max_files_per_trigger)
     if "line_no" not in lines.columns:
         lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
-    events = parse_keyed_lines(lines)
+    events = parse_keyed_lines(lines, on_error="drop")
     agg = (
         events.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", size).alias("w"), "key")

@@ -70,13 +70,13 @@ def test_earliest_per_window_per_line_watermark(spark):
 
 def test_keyed_parsing_rules(spark):
     df = lines_df(spark, ["a,1,extra", ",1", "a", "a,x", "a, 1", "a;1", "", "a,-7", "a,99999999999999999999", "a,1.5"])
-    parsed = {r.line_no: (r.key, r.ts_ms) for r in keyed.parse_keyed_lines(df).collect()}
+    parsed = {r.line_no: (r.key, r.ts_ms) for r in keyed.parse_keyed_lines(df, on_error="drop").collect()}
     assert parsed == {0: ("a", 1), 1: ("", 1), 7: ("a", -7)}
     rejects = {r.line_no: r.reason for r in keyed.keyed_line_rejects(df).collect()}
     assert rejects == {2: "no_second_field", 3: "bad_number", 4: "bad_number", 5: "no_second_field",
                        6: "no_second_field", 8: "bad_number", 9: "bad_number"}
     with pytest.raises(PySparkException):
-        keyed.parse_keyed_lines(df, on_error="fail").collect()
+        keyed.parse_keyed_lines(df).collect()
 
 
 ORDERS = [
@@ -121,7 +121,7 @@ def test_order_parsing_rules(spark):
         '{"userId": " 42 ", "price": 1e2, "timeStamp": 7, "citeName": "Oslo "}',
     ]
     df = messages_df(spark, values)
-    parsed = {r.offset: r for r in orders.parse_order_json(df).collect()}
+    parsed = {r.offset: r for r in orders.parse_order_json(df, on_error="drop").collect()}
     assert sorted(parsed) == [0, 1, 2, 3, 7]
     assert (parsed[0].user_id, parsed[0].price, parsed[0].ts_ms, parsed[0].valid) == (1, 2.5, 7, True)
     assert parsed[1].user_id is None and not parsed[1].valid
@@ -130,7 +130,7 @@ def test_order_parsing_rules(spark):
     reasons = {r.offset: r.reason for r in orders.order_quarantine(df).collect()}
     assert reasons == {1: "missing_field", 2: "bad_number", 3: "bad_number", 4: "not_json", 5: "not_json", 6: "null_value"}
     with pytest.raises(PySparkException):
-        orders.parse_order_json(df, on_error="fail").collect()
+        orders.parse_order_json(df).collect()
 
 
 def test_order_text_form(spark):

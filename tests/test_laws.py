@@ -90,7 +90,7 @@ def test_single_batch_native_variants(spark, odd_dir):
     assert_same_rows([tuple(r) for r in final.collect()], [tuple(r) for r in jobs.top_spenders(spark, odd_dir).collect()],
                      "update mode")
     lines = read_table(spark, odd_dir, "keyed_lines")
-    parsed = keyed_plans.parse_keyed_lines(lines)
+    parsed = keyed_plans.parse_keyed_lines(lines, on_error="drop")
     wm = parsed.agg(F.max("ts_ms")).first()[0] - 5000
     windowed = parsed.withColumn("w", F.col("ts_ms") - F.pmod("ts_ms", F.lit(5000)))
     firsts = windowed.groupBy("w", "key").agg(F.min(F.struct("ts_ms", "line_no")).alias("m")).where(F.col("w") + 5000 <= wm)

@@ -63,7 +63,7 @@ def test_corrections_turn_the_live_ranking_into_the_complete_one(spark, odd_dir)
     messages = spark.read.parquet(f"{odd_dir}/order_messages.parquet")
     rows = lambda df: {(r.window_start_ms, r["rank"]): (r.user_id, r.total, r.n_orders) for r in df.collect()}
     live, corrections = rows(order_plans.top_spenders_closed(messages)), rows(leaderboard_corrections(messages))
-    complete, windows = rows(order_plans.top_spenders(messages)), {start for start, _ in live | corrections}
+    complete, windows = rows(order_plans.top_spenders(messages, on_error="drop")), {start for start, _ in live | corrections}
     assert corrections
     assert live | corrections == {k: v for k, v in complete.items() if k[0] in windows}
 
