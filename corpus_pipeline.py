@@ -14,7 +14,7 @@ from rivulet.llm.decontamination import drop_contaminated
 from rivulet.llm.jobs import lexicon_from_labels
 from rivulet.llm.line_runs import delete_repeated_runs
 from rivulet.llm.mixing import mix_sources
-from rivulet.llm.near_duplicates import drop_near_duplicates
+from rivulet.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from rivulet.llm.tables import stored
 from rivulet.llm.toxicity import toxicity_score
 from rivulet.sources.tables import read_table
@@ -34,8 +34,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with a shingle similarity of 0.8 or more."""
-    return drop_near_duplicates(docs)
+    """One document of each group with a shingle similarity of 0.8 or more.
+
+    Near copies lose their common lines in the stage before, and what is left of them
+    resembles nothing.  So documents are compared as first stored, and then as they are now.
+    """
+    stored_texts = read_table(spark, folder, "documents").select("doc_id", "text")
+    whole = stored(stored_texts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), "whole-texts")
+    copies = near_duplicates(whole).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
+    return drop_near_duplicates(stored(docs.join(copies, "doc_id", "left_anti"), "first-copies"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
