@@ -21,6 +21,9 @@ def test_stages_take_out_planted_documents_and_keep_the_rest(spark, tmp_path):
     edited = clean[7].split()
     edited[40] = "edit"
     planted = {300: clean[5], 301: " ".join(edited), 302: f"{' '.join(prose(302, 30))} {item}", 303: None, 304: ""}
+    # Document 306 copies all lines of 305 but one, so only that line is left of it after line dedup.
+    page = ["\n".join(" ".join(prose(8_000 + i, 12)) for i in lines) for lines in (range(20), [*range(19), 99])]
+    planted |= {305: page[0], 306: page[1]}
     rows = [(i, text, "en", "ab"[i % 2], len(text or "")) for i, text in (clean | toxic | planted).items()]
     folder = str(tmp_path)
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
@@ -36,7 +39,7 @@ def test_stages_take_out_planted_documents_and_keep_the_rest(spark, tmp_path):
     everything = set(clean) | set(toxic) | set(planted)
     assert left["toxicity"] == everything - set(toxic)
     assert left["line dedup"] == left["toxicity"] - {300}
-    assert left["near dedup"] == left["line dedup"] - {301}
+    assert left["near dedup"] == left["line dedup"] - {301, 306}
     assert left["benchmark decontamination"] == left["near dedup"] - {302}
 
     mixed = corpus_pipeline.run(spark, folder)
