@@ -11,6 +11,8 @@ no decimal column holds the largest of them.  Totals rank by ``huge`` and then b
 ``amount``, and become one DOUBLE only on output.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,9 +73,11 @@ def order_and_end(text: Column) -> Column:
     )
 
 
-def with_order_fields(messages: DataFrame) -> DataFrame:
+def with_order_fields(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add ``raw`` (decoded value), the raw JSON field texts and typed order columns.
 
+    Of the message's own columns, the position and those in ``keep`` stay.
+
     The JSON is parsed inside a generator (``explode``), so later filters on the
     parsed fields stay above it and each message is parsed exactly once.
     """
@@ -84,6 +88,7 @@ def with_order_fields(messages: DataFrame) -> DataFrame:
         arrival_ms(F.col("timestamp")).alias("arrival_ms"),
         (F.col("value").isNull()).alias("value_is_null"),
         raw.alias("raw"),
+        *keep,
     )
     parsed = decoded.select("*", F.explode(F.array(order_and_end(F.col("raw")))).alias("parsed"))
     order, end = F.get("parsed", F.lit(0)), F.get("parsed", F.lit(1))["end"]

@@ -14,6 +14,7 @@ from rivulet.plans import keyed as keyed_plans
 from rivulet.plans import kv as kv_plans
 from rivulet.plans import leaderboards as board_plans
 from rivulet.plans import orders as order_plans
+from rivulet.plans import recommendations, repairs
 from rivulet.plans import sessions as session_plans
 from rivulet.plans import topics as topic_plans
 from rivulet.plans import words as word_plans
@@ -71,6 +72,21 @@ def purchase_sessions(spark: SparkSession, root: str) -> DataFrame:
     return session_plans.purchase_sessions(_read(spark, root, "order_messages"))
 
 
+def bought_next(spark: SparkSession, root: str) -> DataFrame:
+    """For every item, the ten items that most users ordered directly after it."""
+    return recommendations.bought_next(_read(spark, root, "order_messages"))
+
+
+def repair_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Broken orders whose field names only had the wrong case, sent back as proper messages and read from there."""
+    from rivulet.session import run_folder
+    from rivulet.sinks.message_log import publish, published_messages
+
+    log = run_folder(spark, "repaired_orders")
+    publish(repairs.repaired_messages(_read(spark, root, "order_messages")), log, "repair")
+    return repairs.repaired_orders(published_messages(spark, log))
+
+
 def window_rank_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every ranking that the live leaderboard published per sliding window, in batches of 20 s of arrivals."""
     return board_plans.window_rank_changes(_read(spark, root, "order_messages"))
@@ -169,8 +185,13 @@ def redelivered_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consume_topic(spark: SparkSession, root: str) -> DataFrame:
-    """The title topic replayed from its start: every message once, decoded as UTF-8 text."""
-    return topic_plans.consume_topic(_read(spark, root, "title_messages"))
+    """The title topic read as a stream from its start: every message once, decoded as UTF-8 text."""
+    from rivulet.session import run_folder
+    from rivulet.streaming import topics
+
+    out = run_folder(spark, "consume_topic")
+    topics.run_consume(spark, out, replay_path=_replay(spark, root, "title_messages"), interval=None)
+    return topics.consumed(spark, out)
 
 
 def title_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -469,3 +490,34 @@ def enrich_events(spark: SparkSession, root: str) -> DataFrame:
     stream_events.run_enrich_events(
         spark, out, _replay(spark, root, "events"), _read(spark, root, "customer"), _read(spark, root, "nation"))
     return spark.read.parquet(f"{out}/events")
+
+
+def waiting_items_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Items added to and retracted from the live list of those still without a partner in the even/odd join."""
+    from rivulet.session import run_folder
+    from rivulet.streaming import waiting
+
+    out = run_folder(spark, "waiting_items")
+    waiting.run_waiting_items(spark, out, replay_path=_replay(spark, root, "item_events"))
+    return waiting.waiting_changes(spark, out)
+
+
+def spending_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that lifted a user's spending within ten minutes above 1000, from the order topic as a stream."""
+    from rivulet.session import run_folder
+    from rivulet.streaming import alerts
+
+    out = run_folder(spark, "spending_alerts")
+    alerts.run_spending_alerts(spark, out, replay_path=_replay(spark, root, "order_messages"))
+    return alerts.alerts_output(spark, out)
+
+
+def hourly_bestsellers(spark: SparkSession, root: str) -> DataFrame:
+    """Ten best-selling items of each hour that all partitions of the order topic have passed."""
+    from rivulet.session import run_folder
+    from rivulet.streaming import bestsellers
+
+    out = run_folder(spark, "hourly_bestsellers")
+    senders = order_plans.valid_orders(_read(spark, root, "order_messages")).select("partition").distinct().collect()
+    bestsellers.run_hourly_bestsellers(spark, out, [r.partition for r in senders], replay_path=_replay(spark, root, "order_messages"))
+    return bestsellers.chart_output(spark, out)

@@ -30,3 +30,18 @@ FROM item_events
 MAP_KEY_VALUE_SQL = "SELECT seq, name AS key, name || '_sink2' AS value FROM item_events"
 
 KV_LOAD_SQL = "SELECT DISTINCT name AS key, name || '_sink2' AS value FROM item_events WHERE name IS NOT NULL"
+
+# Items added to and retracted from the list of those without a partner so far.
+WAITING_ITEMS_SQL = """
+WITH items AS (
+  SELECT seq, id, name, id % 2 = 0 AS is_even FROM item_events WHERE name IS NOT NULL AND id IS NOT NULL
+), firsts AS (
+  SELECT name, is_even, min(seq) AS seq FROM items GROUP BY name, is_even
+), waiting AS (
+  SELECT i.*, f.seq AS partner FROM items i LEFT JOIN firsts f ON f.name = i.name AND f.is_even <> i.is_even
+  WHERE f.seq IS NULL OR f.seq > i.seq
+)
+SELECT seq AS change_seq, true AS is_add, seq, id, name FROM waiting
+UNION ALL
+SELECT partner, false, seq, id, name FROM waiting WHERE partner IS NOT NULL
+"""

@@ -252,3 +252,42 @@ SELECT window_start_ms, window_start_ms + 600000 AS window_end_ms, change_no, ba
        CAST(rank AS INTEGER) AS rank, board[rank].user_id AS user_id, board[rank].total AS total, board[rank].n_orders AS n_orders
 FROM numbered
 """
+
+# Items by how many users ordered them directly after another item.
+BOUGHT_NEXT_SQL = PARSED_ORDER_MESSAGES_CTE + """
+, followed AS (
+  SELECT user_id, item_id AS next_item_id,
+         lag(item_id) OVER (PARTITION BY user_id ORDER BY ts_ms, arrival_ms, partition, "offset") AS item_id
+  FROM valid_orders WHERE item_id IS NOT NULL
+), counts AS (
+  SELECT item_id, next_item_id, count(DISTINCT user_id) AS n_users FROM followed WHERE item_id <> next_item_id GROUP BY ALL
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY n_users DESC, next_item_id) AS INTEGER) AS rank, next_item_id, n_users
+FROM counts QUALIFY rank <= 10
+"""
+
+# Orders that lift a user's spending within ten minutes above 1000.
+SPENDING_ALERTS_SQL = PARSED_ORDER_MESSAGES_CTE + """
+SELECT o.partition, o."offset", o.user_id, o.arrival_ms, CAST(sum(r.amount) AS DOUBLE) AS recent_total, count(*) AS n_recent
+FROM valid_orders o JOIN valid_orders r ON r.user_id = o.user_id AND r.arrival_ms > o.arrival_ms - 600000
+  AND (r.arrival_ms, r.partition, r."offset") <= (o.arrival_ms, o.partition, o."offset")
+GROUP BY o.partition, o."offset", o.user_id, o.arrival_ms, o.amount
+HAVING sum(r.amount) > 1000 AND sum(r.amount) - o.amount <= 1000
+"""
+
+# Ten best-selling items of every hour that all partitions have passed.
+HOURLY_BESTSELLERS_SQL = PARSED_ORDER_MESSAGES_CTE + """
+, marked AS (
+  SELECT *, ts_ms - (((ts_ms % 3600000) + 3600000) % 3600000) AS hour_start_ms,
+         greatest(0, coalesce(max(ts_ms) OVER (PARTITION BY partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))
+           - 3000 AS watermark_ms
+  FROM valid_orders
+), passed AS (
+  SELECT min(newest) AS watermark_ms FROM (SELECT greatest(0, max(ts_ms)) - 3000 AS newest FROM valid_orders GROUP BY partition)
+), sold AS (
+  SELECT hour_start_ms, item_id, count(*) AS n_orders, CAST(sum(amount) AS DOUBLE) AS total
+  FROM marked WHERE hour_start_ms + 3599999 > watermark_ms AND item_id IS NOT NULL GROUP BY ALL
+)
+SELECT hour_start_ms, CAST(row_number() OVER (PARTITION BY hour_start_ms ORDER BY n_orders DESC, item_id) AS INTEGER) AS rank, item_id, n_orders, total
+FROM sold WHERE hour_start_ms + 3599999 <= (SELECT watermark_ms FROM passed) QUALIFY rank <= 10
+"""

@@ -24,6 +24,10 @@ CASES = {
     "watermark_trace_orders": (jobs.watermark_trace_orders, orders_sql.WATERMARK_TRACE_ORDERS_SQL),
     "late_orders": (jobs.late_orders, orders_sql.LATE_ORDERS_SQL),
     "late_orders_per_window": (jobs.late_orders_per_window, orders_sql.LATE_ORDERS_PER_WINDOW_SQL),
+    "bought_next": (jobs.bought_next, orders_sql.BOUGHT_NEXT_SQL),
+    "spending_alerts": (jobs.spending_alerts, orders_sql.SPENDING_ALERTS_SQL),
+    "hourly_bestsellers": (jobs.hourly_bestsellers, orders_sql.HOURLY_BESTSELLERS_SQL),
+    "waiting_items_changelog": (jobs.waiting_items_changelog, items_sql.WAITING_ITEMS_SQL),
     "purchase_sessions": (jobs.purchase_sessions, orders_sql.PURCHASE_SESSIONS_SQL),
     "leaderboard_corrections": (jobs.leaderboard_corrections, orders_sql.LEADERBOARD_CORRECTIONS_SQL),
     "window_rank_changes": (jobs.window_rank_changes, orders_sql.WINDOW_RANK_CHANGES_SQL),
