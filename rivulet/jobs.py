@@ -8,6 +8,7 @@ streaming jobs run to the end of their input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.plans import items as items_plans
 from rivulet.plans import keyed as keyed_plans
@@ -392,6 +393,30 @@ def top_spenders_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_orders.ranked_output(spark, out)
 
 
+def top_spenders_restart(spark: SparkSession, root: str) -> DataFrame:
+    """The ranking stream stopped at the middle of the stored topic and started again from its checkpoint."""
+    from rivulet.session import run_folder
+    from rivulet.sinks.folder_store import FolderStore
+    from rivulet.streaming import orders as stream_orders
+
+    out, path = run_folder(spark, "top_spenders_restart"), _replay(spark, root, "order_messages")
+    arrivals = _read(spark, root, "order_messages").select(F.unix_micros("timestamp").alias("at"))
+    middle = arrivals.agg(F.percentile_approx("at", 0.5)).first()[0]
+    for until in (middle, None):
+        stream_orders.run_top_spenders_stream(spark, out, stored_path=path, until_us=until, kv_factory=FolderStore(f"{out}/store"))
+    return stream_orders.ranked_output(spark, out)
+
+
+def running_spend_stream(spark: SparkSession, root: str) -> DataFrame:
+    """After every valid order, that user's spending so far, from the order topic as a stream with state per user."""
+    from rivulet.session import run_folder
+    from rivulet.streaming import running_spend
+
+    out = run_folder(spark, "running_spend_stream")
+    running_spend.run_running_spend(spark, out, replay_path=_replay(spark, root, "order_messages"))
+    return running_spend.running_spend_output(spark, out)
+
+
 def user_window_spend_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-user window records emitted by the streaming ranking job when each window closes."""
     from rivulet.session import run_folder
@@ -458,7 +483,7 @@ def parity_join_stream(spark: SparkSession, root: str) -> DataFrame:
     from rivulet.streaming import items as stream_items
 
     out = run_folder(spark, "parity_join_stream")
-    stream_items.run_parity_join_stream(spark, out, replay_path=_replay(spark, root, "item_events"))
+    stream_items.run_parity_join_stream(spark, out, replay_path=_replay(spark, root, "item_events"), spread=4)
     return stream_items.pairs_output(spark, out)
 
 

@@ -14,19 +14,25 @@ from rivulet.streaming.runner import start
 PAIR_COLUMNS = ("is_add", "even_seq", "even_id", "even_name", "odd_seq", "odd_id", "odd_name")
 
 
-def parity_pairs(even_source: DataFrame, odd_source: DataFrame) -> DataFrame:
+def parity_pairs(even_source: DataFrame, odd_source: DataFrame, spread: int = 1) -> DataFrame:
     """Stream-stream inner join of the even and odd routes on the exact name.
 
     With no time bound, both routes stay in the join state for the life of the
     job and each pair is emitted once, when its second item arrives.
+
+    A frequent name is one task's work unless ``spread`` is above 1: then every
+    name's even items are dealt out to that many groups, and its odd items go to all
+    of them.  That multiplies the odd items in the state, but not the pairs.
     """
     even = select_route(even_source.where(F.col("name").isNotNull()), "even").select(
-        F.col("seq").alias("even_seq"), F.col("id").alias("even_id"), F.col("name").alias("even_name")
+        F.col("seq").alias("even_seq"), F.col("id").alias("even_id"), F.col("name").alias("even_name"),
+        F.pmod(F.xxhash64("seq"), F.lit(spread)).cast("int").alias("even_group"),
     )
     odd = select_route(odd_source.where(F.col("name").isNotNull()), "odd").select(
-        F.col("seq").alias("odd_seq"), F.col("id").alias("odd_id"), F.col("name").alias("odd_name")
+        F.col("seq").alias("odd_seq"), F.col("id").alias("odd_id"), F.col("name").alias("odd_name"),
+        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("odd_group"),
     )
-    joined = even.join(odd, F.col("even_name") == F.col("odd_name"), "inner")
+    joined = even.join(odd, (F.col("even_name") == F.col("odd_name")) & (F.col("even_group") == F.col("odd_group")), "inner")
     return joined.select(F.lit(True).alias("is_add"), *PAIR_COLUMNS[1:])
 
 
@@ -37,11 +43,12 @@ def run_parity_join_stream(
     replay_path: str,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread: int = 1,
 ):
     """Append every even/odd pair once to ``out_dir/pairs``; state resumes from the checkpoint."""
     even_source = file_stream(spark, replay_path, ITEM_EVENT_SCHEMA, max_files_per_trigger)
     odd_source = file_stream(spark, replay_path, ITEM_EVENT_SCHEMA, max_files_per_trigger)
-    pairs = parity_pairs(even_source, odd_source)
+    pairs = parity_pairs(even_source, odd_source, spread)
     writer = pairs.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir.rstrip('/')}/pairs").option(
         "checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoint"
     )

@@ -83,11 +83,12 @@ def test_word_totals_and_running_counts(spark, odd_dir):
     assert_same_rows(_rows(got), _rows(word_plans.word_count_running(lines)), "running")
 
 
-def test_parity_join_stream_emits_each_pair_once(spark, odd_dir):
+@pytest.mark.parametrize("spread", [1, 3])
+def test_parity_join_stream_emits_each_pair_once(spark, odd_dir, spread):
     items = read_table(spark, odd_dir, "item_events")
     folder, _ = split_table(os.path.join(odd_dir, "item_events.parquet"), [("seq", "ascending")], 3)
     out = tempfile.mkdtemp(prefix="rivulet-out-")
-    stream_items.run_parity_join_stream(spark, out, replay_path=folder, max_files_per_trigger=1)
+    stream_items.run_parity_join_stream(spark, out, replay_path=folder, max_files_per_trigger=1, spread=spread)
     assert_same_rows(_rows(stream_items.pairs_output(spark, out)), _rows(item_plans.parity_join(items)), "pairs")
 
 
