@@ -220,6 +220,36 @@ def test_line_runs(spark):
     assert "ArrowEval" not in out._jdf.queryExecution().toString()
 
 
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
+def test_line_runs_against_brute_force(spark, min_lines):
+    rng = random.Random(min_lines)
+    texts = {i: ["".join(rng.choices(["a", "b", "c", "d", "", " "], [4, 3, 2, 1, 1, 1])) for _ in range(rng.randint(0, 12))] for i in range(30)}
+    texts |= {30: [f"line {i}" for i in range(50)], 31: ["own", *(f"line {i}" for i in range(3, 44)), "", "end"]}
+    filled = {i: [at for at, line in enumerate(lines) if line.strip()] for i, lines in texts.items()}
+    first, gone = {}, {i: set() for i in texts}
+    for i in sorted(texts):
+        for at in range(len(filled[i]) - min_lines + 1):
+            places = filled[i][at:at + min_lines]
+            if first.setdefault(tuple(texts[i][p] for p in places), (i, at)) != (i, at):
+                gone[i].update(places)
+    found = delete_repeated_runs(table(spark, [(i, "\n".join(lines), "s") for i, lines in texts.items()]), min_lines)
+    for row in found.collect():
+        i, covered = row["doc_id"], set()
+        assert row["text"] == "\n".join(line for at, line in enumerate(texts[i]) if at not in gone[i])
+        assert row["n_removed"] == len(gone[i])
+        for run in row["copied_runs"]:
+            here = filled[i].index(run["line"])
+            there = filled[run["first_doc_id"]].index(run["first_line"])
+            assert (run["first_doc_id"], there) < (i, here) and run["n_lines"] >= min_lines
+            copy = filled[i][here:here + run["n_lines"]]
+            source = filled[run["first_doc_id"]][there:there + run["n_lines"]]
+            assert [texts[i][p] for p in copy] == [texts[run["first_doc_id"]][p] for p in source]
+            covered.update(copy)
+        assert covered == gone[i]
+        if i == 31:
+            assert [tuple(run) for run in row["copied_runs"]] == [(1, 41, 30, 3)]
+
+
 def test_single_repeated_lines_go(spark):
     passage = " ".join(prose(20, 60))
     rows = [(2, f"p\n{passage}\nq", "s"), (1, f"x\n{passage}\ny", "s"), (3, f"{passage}\n\nx\nz\nz", "s"), (None, "x", "s")]
