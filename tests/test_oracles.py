@@ -25,6 +25,7 @@ CASES = {
     "late_orders": (jobs.late_orders, orders_sql.LATE_ORDERS_SQL),
     "late_orders_per_window": (jobs.late_orders_per_window, orders_sql.LATE_ORDERS_PER_WINDOW_SQL),
     "bought_next": (jobs.bought_next, orders_sql.BOUGHT_NEXT_SQL),
+    "running_spend_stream": (jobs.running_spend_stream, orders_sql.RUNNING_SPEND_PER_USER_SQL),
     "spending_alerts": (jobs.spending_alerts, orders_sql.SPENDING_ALERTS_SQL),
     "hourly_bestsellers": (jobs.hourly_bestsellers, orders_sql.HOURLY_BESTSELLERS_SQL),
     "waiting_items_changelog": (jobs.waiting_items_changelog, items_sql.WAITING_ITEMS_SQL),
