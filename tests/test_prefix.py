@@ -53,3 +53,11 @@ def test_chunk_lookup_counts_bounds(spark, n_chunks):
     got = with_chunk_of(df, "x", bounds).collect()
     for r in got:
         assert r["_chunk"] == sum(1 for b in bounds if b <= r.x)
+
+
+def test_totals_of_groups_are_not_broadcast(spark):
+    rows = spark.range(2000).select("id", (F.col("id") % 700).alias("user"))
+    summed = running(rows, ["id"], {"n": ("sum", F.lit(1).cast("bigint"))}, ["user"], n_chunks=4)
+    assert summed.where("n = 3").count() == 600
+    summed.collect()
+    assert "Broadcast" not in summed._jdf.queryExecution().executedPlan().toString()
