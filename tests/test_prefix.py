@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rivulet import jobs
 from rivulet.operators.prefix import quantile_bounds, running, with_chunk_of
 
 
@@ -61,3 +62,9 @@ def test_totals_of_groups_are_not_broadcast(spark):
     assert summed.where("n = 3").count() == 600
     summed.collect()
     assert "Broadcast" not in summed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_places_of_buyers_are_not_broadcast(spark, odd_dir):
+    followers = jobs.bought_next(spark, odd_dir)
+    assert followers.count() and followers.collect()
+    assert "Broadcast" not in followers._jdf.queryExecution().executedPlan().toString()
