@@ -34,6 +34,7 @@ def test_stretches_match_brute_force(spark, size, slide):
 @pytest.mark.parametrize("job", [
     jobs.top_spenders,
     jobs.bottom_spenders,
+    jobs.top_spenders_processing_time,
 ])
 def test_users_are_added_up_before_they_are_copied_to_windows(spark, odd_dir, job):
     plan = job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
