@@ -35,6 +35,7 @@ def test_stretches_match_brute_force(spark, size, slide):
     jobs.top_spenders,
     jobs.bottom_spenders,
     jobs.top_spenders_processing_time,
+    jobs.processing_time_spend,
 ])
 def test_users_are_added_up_before_they_are_copied_to_windows(spark, odd_dir, job):
     plan = job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
