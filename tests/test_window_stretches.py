@@ -41,6 +41,7 @@ def test_stretches_match_brute_force(spark, size, slide):
     jobs.city_spend_per_window,
     jobs.user_window_spend,
     jobs.topn_hash_state,
+    jobs.topn_score_hash,
 ])
 def test_users_are_added_up_before_they_are_copied_to_windows(spark, odd_dir, job):
     plan = job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
