@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet import jobs
 from rivulet.operators.windows import each_window, sliding_stretches, top_per_window
+from rivulet.plans.leaderboards import leaderboard_corrections
 
 
 @pytest.mark.parametrize("size, slide", [(60, 20), (50, 20), (20, 20)])
@@ -42,6 +43,7 @@ def test_stretches_match_brute_force(spark, size, slide):
     jobs.user_window_spend,
     jobs.topn_hash_state,
     jobs.topn_score_hash,
+    lambda spark, root: leaderboard_corrections(spark.read.parquet(f"{root}/order_messages.parquet")),
 ])
 def test_users_are_added_up_before_they_are_copied_to_windows(spark, odd_dir, job):
     plan = job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
