@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rivulet.streaming.orders import order_window_processor
+from rivulet.streaming.orders import order_window_processor, ranked_output
 from tests.test_leaderboards import topic
 
 
@@ -10,3 +10,12 @@ def test_open_orders_are_stored_once_for_all_their_windows(spark, tmp_path):
     out = str(tmp_path)
     order_window_processor(out)(topic(spark, [(1, 5.0, 0), (2, 1.0, 10_000_000)]), 0)
     assert [r.user_id for r in spark.read.parquet(f"{out}/_state/open/v=0").collect()] == [2]
+
+
+def test_a_restarted_job_adds_to_the_stored_orders(spark, tmp_path):
+    out, orders = str(tmp_path), topic(spark, [(1, 5.0, 0), (1, 2.0, 20_000), (2, 1.0, 10_000_000)])
+    order_window_processor(out)(orders.where("offset = 0"), 0)
+    assert spark.read.parquet(f"{out}/_state/open/v=0").count() == 1
+    order_window_processor(out)(orders.where("offset > 0"), 1)
+    totals = {r.window_start_ms: r.total for r in ranked_output(spark, out).collect()}
+    assert totals == {start: 5.0 * (start <= 0) + 2.0 * (start > -580_000) for start in range(-580_000, 20_001, 20_000)}
