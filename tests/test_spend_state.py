@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from rivulet.streaming.orders import order_window_processor, ranked_output
+from rivulet.streaming.orders import order_window_processor, ranked_output, spend_output
 from tests.test_leaderboards import topic
 
 
+def test_closed_spend_is_stored_once_for_equal_windows(spark, tmp_path):
+    out = str(tmp_path)
+    order_window_processor(out)(topic(spark, [(1, 5.0, 0), (2, 1.0, 10_000_000)]), 0)
+    assert spark.read.parquet(f"{out}/spend").count() == 1
+    assert spend_output(spark, out).where("user_id = 1 and total = 5 and n_orders = 1").count() == 30
+
+
 def test_open_orders_are_stored_once_for_all_their_windows(spark, tmp_path):
     out = str(tmp_path)
     order_window_processor(out)(topic(spark, [(1, 5.0, 0), (2, 1.0, 10_000_000)]), 0)
