@@ -31,17 +31,23 @@ def spending_alerts(orders: DataFrame, limit: float = 1000.0, span_ms: int = 600
     """
     stretch = F.floor(F.col("arrival_ms") / span_ms)
     dealt = orders.withColumn("own", stretch).withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
-    user = Window.partitionBy("user_id", "stretch")
-    recent = user.orderBy("arrival_ms").rangeBetween(1 - span_ms, 0)
-    # Orders of the same instant that arrive after this one are in that range too.
-    later = Window.partitionBy("user_id", "stretch", "arrival_ms").orderBy("partition", "offset").rowsBetween(1, Window.unboundedFollowing)
+    user, is_own = Window.partitionBy("user_id", "stretch"), F.col("own") == F.col("stretch")
+    # Recent orders are the first of this stretch and the last of the one before, so two running
+    # sums give them.  An order of the stretch before counts until the instant it is span_ms old.
+    arrived = user.orderBy("arrival_ms", "partition", "offset")
+    ends = F.when(is_own, F.col("arrival_ms")).otherwise(F.col("arrival_ms") + span_ms)
+    still_recent = user.orderBy(ends.desc(), is_own.desc()).rowsBetween(Window.unboundedPreceding, 0)
     parts = {name: F.col(name) for name in MONEY} | {"n": F.lit(1)}
-    totals = {f"recent_{name}": F.sum(c).over(recent) - F.coalesce(F.sum(c).over(later), F.lit(0)) for name, c in parts.items()}
+    # ``before`` leaves the order itself out; taking its price off again would lose small money beside a huge one.
+    totals = {
+        f"{when}_{name}": F.coalesce(F.sum(F.when(is_own, c)).over(arrived.rowsBetween(Window.unboundedPreceding, last)), F.lit(0))
+        + F.coalesce(F.sum(F.when(~is_own, c)).over(still_recent), F.lit(0))
+        for when, last in (("recent", 0), ("before", -1)) for name, c in parts.items()}
     summed = dealt.withColumns(totals).where("own = stretch")
     now = _above(F.col("recent_amount"), F.col("recent_huge"), limit)
-    before = _above(F.col("recent_amount") - F.col("amount"), F.col("recent_huge") - F.col("huge"), limit)
+    before = _above(F.col("before_amount"), F.col("before_huge"), limit)
     alerts = summed.where(now & ~before).drop(*MONEY).withColumnsRenamed({f"recent_{name}": name for name in MONEY})
-    return alerts.withColumn("recent_total", money_total()).withColumnRenamed("recent_n", "n_recent").drop("own", "stretch", *MONEY)
+    return alerts.withColumn("recent_total", money_total()).withColumnRenamed("recent_n", "n_recent").drop("own", "stretch", "before_n", *[f"before_{name}" for name in MONEY], *MONEY)
 
 
 class SpendingAlerts:

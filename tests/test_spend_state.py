@@ -1,11 +1,20 @@
-"""What the ranking stream stores of few made-up orders."""
+"""The ranking stream and spending alerts on few made-up orders: what they store, and exact money."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from rivulet.plans.orders import valid_orders
+from rivulet.streaming.alerts import spending_alerts
 from rivulet.streaming.orders import order_window_processor, ranked_output, spend_output
 from tests.test_leaderboards import topic
 
 
+def test_alert_is_exact_beside_a_huge_later_order_of_the_same_instant(spark):
+    messages = topic(spark, [(1, 2e15, 0), (1, 1e300, 0)]).withColumn("timestamp", F.timestamp_seconds(F.lit(1_000)))
+    assert [(r.offset, r.recent_total, r.n_recent) for r in spending_alerts(valid_orders(messages)).collect()] == [(0, 2e15, 1)]
+
+
 def test_closed_spend_is_stored_once_for_equal_windows(spark, tmp_path):
     out = str(tmp_path)
     order_window_processor(out)(topic(spark, [(1, 5.0, 0), (2, 1.0, 10_000_000)]), 0)
