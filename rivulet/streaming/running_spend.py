@@ -1,55 +1,52 @@
-"""Every user's spending so far, kept per user in Spark's state store."""
+"""Every user's spending so far, kept per user from batch to batch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Context, Decimal
-from itertools import accumulate
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
-from rivulet.functions.orders import money_total
-from rivulet.plans.orders import ARRIVAL, valid_orders
+from rivulet.functions.orders import MONEY, money_total
+from rivulet.plans.orders import running_money
 from rivulet.sources.broker import topic_stream
 from rivulet.streaming.runner import start
+from rivulet.streaming.state import BatchVersions
 
 RUNNING_COLUMNS = ("partition", "offset", "user_id", "running_total", "n_orders")
-STATE = "amount decimal(38,13), huge double, n_orders bigint"
-#: As many digits as the widest decimal column holds, so that sums stay exact.
-EXACT = Context(prec=38)
-
+#: Two sums of this type add up without losing a place.
+SUM_TYPE = "decimal(37,12)"
 
-def _add_orders(user: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A user's new orders with totals that go on from those in ``state``."""
-    orders = pd.concat(batches).sort_values(list(ARRIVAL))
-    amount, huge, n = state.get if state.exists else (Decimal(0), 0.0, 0)
-    amounts = list(accumulate(orders["amount"], EXACT.add, initial=amount))[1:]
-    huges = orders["huge"].cumsum() + huge
-    state.update((amounts[-1], float(huges.iloc[-1]), n + len(orders)))
-    yield pd.DataFrame({
-        "partition": orders["partition"], "offset": orders["offset"], "user_id": user[0],
-        "amount": amounts, "huge": huges, "n_orders": range(n + 1, n + len(orders) + 1),
-    })
 
-
-def running_spend(orders: DataFrame) -> DataFrame:
-    """After every order of a stream of valid orders, its user's exact total and number of orders so far.
+class RunningSpend:
+    """``foreachBatch`` function that writes each order's exact totals once to ``out_dir/totals``.
 
     Batches must come in arrival order; within one, orders are sorted.  State is one
-    small row per user.  A user's orders of one batch are one task's work, so the
-    size of a batch bounds what a heavy buyer costs.
+    small row per user.  A heavy buyer's orders of one batch are spread over many tasks.
     """
-    totals = orders.select(*ARRIVAL, "user_id", "amount", "huge").groupBy("user_id").applyInPandasWithState(
-        _add_orders, f"partition int, offset bigint, user_id bigint, {STATE}", STATE, "append", GroupStateTimeout.NoTimeout)
-    return totals.withColumn("running_total", money_total()).select(*RUNNING_COLUMNS)
+
+    def __init__(self, out_dir: str):
+        self.totals = f"{out_dir.rstrip('/')}/totals"
+        self.users = BatchVersions(f"{out_dir.rstrip('/')}/_users")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, path = batch.sparkSession, f"{self.totals}/batch_id={batch_id}"
+        sums = running_money(batch).withColumn("amount", F.col("amount").cast(SUM_TYPE))
+        before = self.users.before(spark, batch_id)
+        if before is not None:
+            # The state grows with the users, so it must not be gathered on the driver to be broadcast.
+            carried = before.withColumnsRenamed({c: f"_{c}" for c in (*MONEY, "n_orders")}).hint("merge")
+            sums = sums.join(carried, "user_id", "left").withColumns(
+                {c: F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0)) for c in (*MONEY, "n_orders")}).withColumn("amount", F.col("amount").cast(SUM_TYPE))
+        sums.withColumn("running_total", money_total()).select(*RUNNING_COLUMNS, *MONEY).write.mode("overwrite").parquet(path)
+        state = spark.read.parquet(path).select("user_id", *MONEY, "n_orders")
+        if before is not None:
+            state = before.unionByName(state)
+        latest = state.groupBy("user_id").agg(F.max_by(F.struct(*MONEY), "n_orders").alias("money"), F.max("n_orders").alias("n_orders"))
+        self.users.write(latest.select("user_id", "money.*", "n_orders"), batch_id)
 
 
 def run_running_spend(spark: SparkSession, out_dir: str, *, interval: str | None = None, **source):
     """Writes each order's totals once to ``out_dir/totals``; ``source`` names a topic (see ``topic_stream``)."""
-    totals = running_spend(valid_orders(topic_stream(spark, **source)))
-    writer = totals.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir.rstrip('/')}/totals").option(
+    writer = topic_stream(spark, **source).writeStream.foreachBatch(RunningSpend(out_dir)).option(
         "checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoint")
     return start(writer, interval)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rivulet.plans.orders import valid_orders
 from rivulet.streaming.alerts import spending_alerts
 from rivulet.streaming.orders import order_window_processor, ranked_output, spend_output
+from rivulet.streaming.running_spend import RunningSpend
 from tests.test_leaderboards import topic
 
 
@@ -35,3 +36,17 @@ def test_a_restarted_job_adds_to_the_stored_orders(spark, tmp_path):
     order_window_processor(out)(orders.where("offset > 0"), 1)
     totals = {r.window_start_ms: r.total for r in ranked_output(spark, out).collect()}
     assert totals == {start: 5.0 * (start <= 0) + 2.0 * (start > -580_000) for start in range(-580_000, 20_001, 20_000)}
+
+
+def test_running_totals_of_one_user_are_spread_over_tasks(spark, tmp_path):
+    orders = topic(spark, [(1, 1.0, i) for i in range(60)]).withColumn("timestamp", F.timestamp_seconds(F.col("offset") + 1))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        RunningSpend(str(tmp_path))(orders, 0)
+    finally:
+        spark.conf.set(setting, before)
+    totals = spark.read.parquet(f"{tmp_path}/totals")
+    assert sorted(r.running_total for r in totals.collect()) == [float(i) for i in range(1, 61)]
+    assert totals.select(F.input_file_name()).distinct().count() > 1
