@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rivulet.plans.orders import valid_orders
 from rivulet.streaming.alerts import spending_alerts
-from rivulet.streaming.orders import order_window_processor, ranked_output, spend_output
+from rivulet.streaming.orders import order_window_processor, ranked_output, run_live_leaderboard, spend_output
 from rivulet.streaming.running_spend import RunningSpend
 from tests.test_leaderboards import topic
 
@@ -38,6 +38,13 @@ def test_a_restarted_job_adds_to_the_stored_orders(spark, tmp_path):
     assert totals == {start: 5.0 * (start <= 0) + 2.0 * (start > -580_000) for start in range(-580_000, 20_001, 20_000)}
 
 
+def test_live_board_stores_an_order_once_for_all_its_windows(spark, tmp_path):
+    topic(spark, [(1, 5.0, 1_000_000)]).write.parquet(f"{tmp_path}/orders")
+    run_live_leaderboard(spark, f"{tmp_path}/out", replay_path=f"{tmp_path}/orders")
+    assert spark.read.parquet(f"{tmp_path}/out/_board").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/out/updates").where("user_id = 1 and total = 5").count() == 30
+
+
 def test_running_totals_of_one_user_are_spread_over_tasks(spark, tmp_path):
     orders = topic(spark, [(1, 1.0, i) for i in range(60)]).withColumn("timestamp", F.timestamp_seconds(F.col("offset") + 1))
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
