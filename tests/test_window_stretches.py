@@ -49,3 +49,8 @@ def test_users_are_added_up_before_they_are_copied_to_windows(spark, odd_dir, jo
     plan = job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
     above = plan[:plan.index("Generate explode(sequence(")]
     assert not [line for line in above.splitlines() if "Aggregate [" in line and "user_id" in line.split("],")[0]]
+
+
+def test_whole_leaderboards_are_not_put_in_order_window_by_window(spark, odd_dir):
+    plan = jobs.window_leaderboard_full(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" in plan and "Aggregate [window_start_ms" not in plan
