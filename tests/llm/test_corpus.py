@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.llm import search
 from rivulet.llm.archives import read_archives, write_archives
 from rivulet.llm.components import components
 from rivulet.llm.decontamination import drop_contaminated, find_benchmark_items
@@ -22,6 +26,7 @@ from rivulet.llm.substrings import SuffixAutomaton, remove_repeated_passages
 from rivulet.llm.token_counts import count_tokens
 from rivulet.llm.toxicity import learn_lexicon, toxicity_score
 from rivulet.llm.url_rules import judge_urls
+from rivulet.llm.words import word_hashes
 
 #: Columns whose names an operator might use itself.
 EXTRA = "rank int, name string, size int, score double"
@@ -264,3 +269,37 @@ def test_empty_tables(spark):
                   find_benchmark_items(docs, items), search_documents(docs, docs.select(F.col("doc_id").alias("query_id"), "text"))):
         assert found.count() == 0
     assert learn_lexicon(docs.withColumn("toxic", F.lit(1))).weights == ()
+
+
+def test_bulk_search_matches_brute_force(spark, monkeypatch):
+    """Whole scores of every pair, with copies that tie, common words, and batches and shards of a few documents."""
+    rng = random.Random(8)
+    docs = [[rng.choice(["the", "of", *(f"w{rng.randint(0, 60)}" for _ in range(4))]) for _ in range(rng.randint(0, 30))] for _ in range(80)]
+    docs += docs[:20]
+    held, average = Counter(w for d in docs for w in set(d)), sum(map(len, docs)) / len(docs)
+
+    def score(query, doc):
+        norm = 1.2 * (0.25 + 0.75 * len(doc) / average)
+        return sum(math.log1p((len(docs) - held[w] + 0.5) / (held[w] + 0.5)) * c * 2.2 / (c + norm) for w, c in Counter(doc).items() if w in query)
+
+    want = {}
+    for q in range(0, len(docs), 5):
+        found = sorted((-round(score(set(docs[q]), doc), 9), i) for i, doc in enumerate(docs) if set(doc) & set(docs[q]))
+        want |= {(q, rank): (i, -s) for rank, (s, i) in enumerate(found[:7], 1)}
+    table_ = table(spark, [(i, " ".join(doc), "s") for i, doc in enumerate(docs)])
+    rows = search_documents(table_, table_.where("doc_id % 5 = 0").select(F.col("doc_id").alias("query_id"), "text"), k=7).collect()
+    assert {(r["query_id"], r["rank"]): (r["doc_id"], round(r["score"], 9)) for r in rows} == want
+
+    hashed = [np.unique(word_hashes(" ".join(doc)), return_counts=True) for doc in docs]
+    lists = [[{"term": int(t), "held": 3} for t in terms.view(np.int64)] for terms, _ in hashed[:40]]
+    queries = search.QueryBlock(pa.table({"query_id": range(40), "terms": pa.array(lists, pa.list_(pa.struct({"term": pa.int64(), "held": pa.int64()})))}), len(docs))
+    batch = pa.record_batch({"doc_id": range(len(docs)), "terms": pa.array([t.view(np.int64) for t, _ in hashed], pa.list_(pa.int64())),
+                             "counts": pa.array([c for _, c in hashed], pa.list_(pa.int32()))})
+    whole = search.Shard(*next(search._shards(iter([batch]))), average, queries)
+    everything = pd.concat(whole.best(200)).sort_values(["query_id", "doc_id"], ignore_index=True)
+    monkeypatch.setattr(search, "SHARD_TERMS", 50)
+    monkeypatch.setattr(search, "CELLS", 60)
+    cut = [search.Shard(*shard, average, queries) for shard in search._shards(iter([batch]))]
+    assert len(cut) > 10 and all(end - start < 40 for shard in cut for start, end in shard.batches() if len(shard.ids) > 1)
+    parts = pd.concat([found for shard in cut for found in shard.best(200)]).sort_values(["query_id", "doc_id"], ignore_index=True)
+    pd.testing.assert_frame_equal(parts, everything)
