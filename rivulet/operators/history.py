@@ -41,16 +41,30 @@ def rankings_over_time(changes: DataFrame, group: Sequence[str], step: str, key:
     ``changes`` has one row per group, key and step at which the key's ``entry``, a struct
     that orders the keys, was set.  ``ranking`` is the sorted array of entries.
     """
-    steps = changes.select(*group, step).distinct()
+    later = F.lead(step).over(Window.partitionBy(*group, *key).orderBy(step))
+    return rankings_of_lasting(changes.select(*group, step, later.alias("_later"), entry.alias("_entry")), group, step, "_later", "_entry", n)
+
+
+def rankings_of_lasting(values: DataFrame, group: Sequence[str], since: str, until: str, entry: str, n: int) -> DataFrame:
+    """``(*group, since, ranking)``: the ``n`` least entries of each group at every step where a value begins or ends.
+
+    Each row of ``values`` holds an ``entry``, a struct that orders the keys, from the
+    step ``since`` up to, not including, ``until`` (null: for good).  ``ranking`` is the
+    sorted array of entries.  Rows with the same stretch of steps should be cut to their
+    first ``n`` before.
+    """
+    step = "_step"
+    steps = values.select(*group, F.explode(F.array_compact(F.array(since, until))).alias(step)).distinct()
     whole = Window.partitionBy(*group)
     steps = steps.withColumn("_at", F.row_number().over(whole.orderBy(step)).cast("long") - 1).withColumn(
         "_end", F.count("*").over(whole))
-    later = F.lead("_at").over(Window.partitionBy(*group, *key).orderBy(step))
-    lasting = changes.withColumn("_entry", entry).join(steps, [*group, step]).withColumn("_until", F.coalesce(later, "_end"))
-    placed = lasting.select(*group, "_entry", F.inline(covering_nodes(F.col("_at"), F.col("_until"))))
+    begun = values.join(steps.withColumnRenamed(step, since), [*group, since])
+    ended = steps.select(*group, F.col(step).alias(until), F.col("_at").alias("_until"))
+    lasting = begun.join(ended, [*group, until], "left").withColumn("_until", F.coalesce("_until", "_end"))
+    placed = lasting.select(*group, F.col(entry).alias("_entry"), F.inline(covering_nodes(F.col("_at"), F.col("_until"))))
     node = [*group, "level", "place"]
     kept = top_n(placed, node, [F.col("_entry")], n).groupBy(*node).agg(F.collect_list("_entry").alias("_kept"))
     levels = F.sequence(F.lit(0), F.ceil(F.log2(F.col("_end") + 1)).cast("int"))
     above = steps.withColumn("level", F.explode(levels)).withColumn("place", F.expr("shiftright(_at, level)"))
     met = above.join(kept, node).groupBy(*group, step).agg(F.flatten(F.collect_list("_kept")).alias("_met"))
-    return met.select(*group, step, F.slice(F.sort_array("_met"), 1, n).alias("ranking"))
+    return met.select(*group, F.col(step).alias(since), F.slice(F.sort_array("_met"), 1, n).alias("ranking"))

@@ -43,6 +43,7 @@ def test_stretches_match_brute_force(spark, size, slide):
     jobs.user_window_spend,
     jobs.topn_hash_state,
     jobs.topn_score_hash,
+    jobs.window_rank_changes,
     lambda spark, root: leaderboard_corrections(spark.read.parquet(f"{root}/order_messages.parquet")),
 ])
 def test_users_are_added_up_before_they_are_copied_to_windows(spark, odd_dir, job):
