@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -303,3 +304,26 @@ def test_bulk_search_matches_brute_force(spark, monkeypatch):
     assert len(cut) > 10 and all(end - start < 40 for shard in cut for start, end in shard.batches() if len(shard.ids) > 1)
     parts = pd.concat([found for shard in cut for found in shard.best(200)]).sort_values(["query_id", "doc_id"], ignore_index=True)
     pd.testing.assert_frame_equal(parts, everything)
+
+
+def test_search_index_memory_is_bounded():
+    """Many words in one batch are indexed in parts, each of which takes little memory beside them."""
+    n_docs, n_terms = 300, 10_000
+    terms = np.random.default_rng(5).integers(0, 1 << 40, n_docs * n_terms)
+    ends = np.arange(n_docs + 1, dtype=np.int32) * n_terms
+    batch = pa.record_batch({"doc_id": np.arange(n_docs), "terms": pa.ListArray.from_arrays(ends, terms),
+                             "counts": pa.ListArray.from_arrays(ends, np.ones(len(terms), np.int32))})
+    words = terms.reshape(n_docs, n_terms)[::20]
+    held = pa.StructArray.from_arrays([words.ravel(), np.ones(words.size, np.int64)], ["term", "held"])
+    asked = pa.ListArray.from_arrays(ends[:len(words) + 1], held)
+    queries = search.QueryBlock(pa.table({"query_id": range(0, n_docs, 20), "terms": asked}), n_docs)
+    tracemalloc.start()
+    try:
+        best = pd.concat(found for shard in map(lambda part: search.Shard(*part, n_terms, queries), search._shards(iter([batch])))
+                         for found in shard.best(1))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    top = best.sort_values("score").groupby("query_id").last()
+    assert top["doc_id"].tolist() == list(range(0, n_docs, 20))
+    assert peak < 80 << 20
